@@ -1,0 +1,35 @@
+"""Join helpers: size-checked broadcasts and zero-filling joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+_row_counts: dict[int, int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of a dimension-sized plan, remembered per plan for the session's life."""
+    key = df.semanticHash()
+    if key not in _row_counts:
+        _row_counts[key] = df.count()
+    return _row_counts[key]
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after checking that it is small.
+
+    Beyond ``max_rows`` the side is returned unmarked and Spark plans a shuffled
+    join (adaptive execution may still switch it once runtime sizes are known).
+    """
+    if row_count(df) <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace missing measures with 0 after a pivot or an outer join."""
+    return df.fillna(0, subset=cols)
