@@ -20,10 +20,12 @@ def row_count(df: DataFrame) -> int:
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking that it is small.
+    """Mark a stored dimension for a broadcast join only after checking that it is small.
 
-    Beyond ``max_rows`` the side is returned unmarked and Spark plans a shuffled
-    join (adaptive execution may still switch it once runtime sizes are known).
+    Beyond ``max_rows`` the side is returned unmarked and Spark plans a shuffled join
+    (adaptive execution may still switch it once runtime sizes are known). Use it on
+    dimensions read from storage, where the count is cheap; sides derived from the
+    fact table are left to adaptive execution's runtime size check instead.
     """
     if row_count(df) <= max_rows:
         return F.broadcast(df)

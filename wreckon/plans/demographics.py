@@ -135,7 +135,7 @@ def period_fanout(rates: DataFrame) -> DataFrame:
 def age_band_population_literal(population: DataFrame, rates: DataFrame, state: str = DEFAULT.state) -> DataFrame:
     """Age-band residents multiplied by the county's number of period rows (1 without any),
     the figure the original report shows after its unfiltered period join."""
-    fan = small_side(period_fanout(rates))
+    fan = period_fanout(rates)
     bands = age_band_population(population, state)
     return bands.join(fan, "county", "left").select(
         "county", "age_band", "ordinal",
@@ -149,7 +149,7 @@ def gender_population_literal(population: DataFrame, rates: DataFrame, state: st
     per = population.where(F.col("state") == state).groupBy(F.col("ctyname").alias("county")).agg(
         F.sum("tot_male").alias("Male"), F.sum("tot_female").alias("Female")
     )
-    fan = small_side(period_fanout(rates))
+    fan = period_fanout(rates)
     long = per.unpivot(["county"], ["Male", "Female"], "gender", "population")
     return long.join(fan, "county", "left").select(
         "county", "gender",

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import DAY_TYPES, WEEKDAYS, level_ordinal
-from wreckon.operators.joins import small_side
 from wreckon.operators.relational import count_by
 from wreckon.plans.prepare import prepare_from
 from wreckon.sources.holidays import holiday_calendar
@@ -82,7 +81,7 @@ def category_rates(incidents: DataFrame, key: str, cfg: ReportConfig, period: st
         F.sum("days").cast("bigint").alias("days")
     )
     counts = county_category_counts(incidents, key, cfg, period)
-    out = counts.join(small_side(days), key, "inner")
+    out = counts.join(days, key, "inner")
     return out.select(
         "county", key, level_ordinal(F.col(key), CATEGORIES[key]).alias("ordinal"),
         F.col("n").cast("bigint").alias("n"), "days",
@@ -98,7 +97,7 @@ def day_type_rates_literal(incidents: DataFrame, cfg: ReportConfig, period: str)
     measure = "days" if period == cfg.all_years_label else "n"
     div = exp.groupBy("day_type").agg(F.sum(measure).cast("bigint").alias("divisor"))
     counts = county_category_counts(incidents, "day_type", cfg, period)
-    out = counts.join(small_side(div), "day_type", "inner")
+    out = counts.join(div, "day_type", "inner")
     return out.select(
         "county", "day_type", level_ordinal(F.col("day_type"), DAY_TYPES).alias("ordinal"),
         F.col("n").cast("bigint").alias("n"), "divisor",
