@@ -25,27 +25,28 @@ def _version(df: DataFrame) -> F.Column:
     return F.struct(*[df[c] for c in VERSION_COLUMNS])
 
 
-def merge_deliveries(
+def merge_changes(
     existing: DataFrame,
     batch: DataFrame,
     code_pages: DataFrame,
     holiday_dates: DataFrame,
     weather_classes: DataFrame,
     state: str | None = DEFAULT.state,
-) -> DataFrame:
-    """The stored incident table after applying a batch of raw deliveries by id.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(kept, removed, added)`` stored rows when a batch of raw deliveries is applied by id.
 
     ``existing`` carries each incident's delivery version (``ingested_at``,
     ``source_file``). A batch delivery replaces the stored row when it is at least as
     new; if that delivery is invalid the id is removed. Stored rows of other ids are
-    untouched, and merging the same batch twice gives the same table.
+    kept, and merging the same batch twice gives the same table.
     """
     latest = split_latest(batch, state)
     batch_ver = latest.select("state", "id", _version(latest).alias("_bver"))
     stored_ver = existing.select("state", "id", _version(existing).alias("_sver"))
-    kept = existing.join(batch_ver, ["state", "id"], "left").where(
-        F.col("_bver").isNull() | (F.col("_bver") < F.struct(*[F.col(c) for c in VERSION_COLUMNS]))
-    )
+    stored = existing.join(batch_ver, ["state", "id"], "left")
+    newer = F.col("_bver").isNotNull() & (F.col("_bver") >= F.struct(*[F.col(c) for c in VERSION_COLUMNS]))
+    kept = stored.where(~newer)
+    removed = stored.where(newer)
     winners = latest.join(stored_ver, ["state", "id"], "left").where(
         F.col("_sver").isNull() | (F.struct(*[F.col(c) for c in VERSION_COLUMNS]) >= F.col("_sver"))
     )
@@ -56,7 +57,28 @@ def merge_deliveries(
         weather_classes,
         VERSION_COLUMNS,
     )
-    return kept.select(*STORED_COLUMNS).unionByName(fresh.select(*STORED_COLUMNS))
+    return kept.select(*STORED_COLUMNS), removed.select(*STORED_COLUMNS), fresh.select(*STORED_COLUMNS)
+
+
+def merge_deliveries(
+    existing: DataFrame,
+    batch: DataFrame,
+    code_pages: DataFrame,
+    holiday_dates: DataFrame,
+    weather_classes: DataFrame,
+    state: str | None = DEFAULT.state,
+) -> DataFrame:
+    """The stored incident table after applying a batch of raw deliveries by id."""
+    kept, _, added = merge_changes(existing, batch, code_pages, holiday_dates, weather_classes, state)
+    return kept.unionByName(added)
+
+
+def stored_base(spark: SparkSession, table_root: str, version: int) -> DataFrame:
+    """The newest stored version older than ``version`` (an empty table if none)."""
+    base = latest_before(spark, table_root, version)
+    if base is None:
+        return spark.createDataFrame([], stored_schema())
+    return spark.read.schema(stored_schema()).parquet(version_path(table_root, base)).select(*STORED_COLUMNS)
 
 
 def upsert_batch(
@@ -66,26 +88,28 @@ def upsert_batch(
     tables: Tables,
     version: int,
     state: str | None = DEFAULT.state,
-) -> str:
+) -> tuple[DataFrame, DataFrame]:
     """Merge ``batch`` into the newest stored version older than ``version`` and store the
-    result as ``version``; re-running the same version rewrites the same table."""
-    base = latest_before(spark, table_root, version)
-    if base is None:
-        existing = spark.createDataFrame([], _stored_schema())
-    else:
-        existing = spark.read.schema(_stored_schema()).parquet(version_path(table_root, base))
-    merged = merge_deliveries(existing, batch, tables.code_pages, tables.holiday_dates, tables.weather_classes, state)
-    return write_version(merged, table_root, version, ["year"])
+    result as ``version``; re-running the same version rewrites the same table.
+
+    Returns the ``(removed, added)`` rows of the change, for incremental aggregates.
+    """
+    existing = stored_base(spark, table_root, version)
+    kept, removed, added = merge_changes(
+        existing, batch, tables.code_pages, tables.holiday_dates, tables.weather_classes, state
+    )
+    write_version(kept.unionByName(added), table_root, version, ["year"])
+    return removed, added
 
 
-def _stored_schema() -> T.StructType:
+def stored_schema() -> T.StructType:
     return T.StructType(
         [*INCIDENT_SCHEMA.fields, T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType())]
     )
 
 
 def read_stored_incidents(spark: SparkSession, table_root: str) -> DataFrame | None:
-    df = read_latest(spark, table_root, _stored_schema())
+    df = read_latest(spark, table_root, stored_schema())
     return None if df is None else df.select(*STORED_COLUMNS)
 
 
