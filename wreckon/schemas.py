@@ -95,3 +95,27 @@ INCIDENT_SCHEMA = T.StructType(
 
 # Delivery version carried beside a stored incident so that later deliveries win a merge.
 VERSION_COLUMNS = ["ingested_at", "source_file"]
+
+_L, _TS = T.LongType(), T.TimestampNTZType()
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+# Declared schemas of the landed dimension tables, so reads need no schema inference.
+TABLE_SCHEMAS = {
+    "accidents_raw": RAW_SCHEMA,
+    "code_pages": _struct(("page_id", _L), ("url", _S), ("fetched_at", _TS), ("html", _S)),
+    "holiday_dates": _struct(("state", _S), ("holiday_date", T.DateType()), ("holiday_name", _S)),
+    "county_population": _struct(
+        ("state", _S), ("ctyname", _S), ("agegrp", _I), ("tot_pop", _L), ("tot_male", _L), ("tot_female", _L)
+    ),
+    "vehicle_counts": _struct(
+        ("state", _S), ("row_no", _I), ("counties", _S), ("autos", _S), ("trucks", _S), ("trlrs", _S),
+        ("misc", _S), ("total", _S),
+    ),
+    "county_outlines": _struct(("id", _S), ("ring", _I), ("seq", _I), ("lng", _D), ("lat", _D)),
+    "place_points": _struct(("county", _S), ("state", _S), ("lng", _D), ("lat", _D)),
+    "weather_classes": _struct(("weather_condition", _S), ("weather_type", _S)),
+}

@@ -1,7 +1,8 @@
 """Readers for the landed tables.
 
-Every table lives as ``<root>/<name>.parquet``. The raw feed is always read with its
-declared schema so that a drifting file fails loudly instead of changing types.
+Every table lives as ``<root>/<name>.parquet`` and is read with its declared schema, so
+a drifting file fails loudly instead of changing types, and no read pays for a schema
+inference pass.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckon.schemas import RAW_SCHEMA
+from wreckon.schemas import TABLE_SCHEMAS
 
 TABLE_NAMES = (
     "accidents_raw", "code_pages", "holiday_dates", "county_population",
@@ -30,9 +31,8 @@ class Tables:
     root: str
 
     def read(self, name: str) -> DataFrame:
-        if name == "accidents_raw":
-            return self.spark.read.schema(RAW_SCHEMA).parquet(table_path(self.root, name))
-        return self.spark.read.parquet(table_path(self.root, name))
+        """Read a landed table with its declared schema (no inference pass)."""
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(self.root, name))
 
     @property
     def accidents_raw(self) -> DataFrame:
