@@ -132,10 +132,10 @@ def severity_marker_clusters(
         F.count(F.lit(1)).alias("_n"), F.sum("start_lng").alias("_slng"), F.sum("start_lat").alias("_slat")
     )
     levels = finest.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
-    shift = F.lit(max_zoom) - F.col("zoom")
     per_level = levels.select(
         "severity", "zoom",
-        F.shiftright("_cx", shift).alias("cell_x"), F.shiftright("_cy", shift).alias("cell_y"),
+        F.expr(f"shiftright(_cx, {max_zoom} - zoom)").alias("cell_x"),
+        F.expr(f"shiftright(_cy, {max_zoom} - zoom)").alias("cell_y"),
         "_n", "_slng", "_slat",
     )
     out = per_level.groupBy("severity", "zoom", "cell_x", "cell_y").agg(
