@@ -16,6 +16,22 @@ def in_period(df: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
     return df.where(F.col("year").isin(years))
 
 
+def slice_incidents(
+    df: DataFrame, cfg: ReportConfig, period: str, county: str | None = None, severity: int | None = None
+) -> DataFrame:
+    """One state's incidents of a period, optionally of one county and one severity.
+
+    All predicates are plain equality or ``IN`` filters, so they reach a year-partitioned
+    table as partition filters and the Parquet reader as pushed filters.
+    """
+    out = in_period(df.where(F.col("state") == cfg.state), cfg, period)
+    if county is not None:
+        out = out.where(F.col("county") == county)
+    if severity is not None:
+        out = out.where(F.col("severity") == severity)
+    return out
+
+
 def pivot_years(
     df: DataFrame,
     keys: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.labels import percent_label
 from wreckon.operators.joins import small_side
-from wreckon.operators.relational import count_by, in_period, pivot_years, share_within, unpivot_flags
+from wreckon.operators.relational import count_by, pivot_years, share_within, slice_incidents, unpivot_flags
 from wreckon.plans.prepare import prepare_from, weather_lookup
 from wreckon.schemas import REPORT_FEATURES
 from wreckon.sources.tables import Tables
@@ -54,7 +54,7 @@ def street_name(c):
 
 
 def _scoped(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
-    return in_period(incidents.where(F.col("state") == cfg.state), cfg, period)
+    return slice_incidents(incidents, cfg, period)
 
 
 def road_features(incidents: DataFrame, cfg: ReportConfig, period: str, keys: list[str]) -> DataFrame:

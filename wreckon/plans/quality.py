@@ -34,8 +34,9 @@ def raw_quality_report(raw: DataFrame, code_pages: DataFrame, weather_classes: D
     """Per state: rows, ids, re-delivered ids, exact repeats, failed checks (counted
     independently), unmapped weather conditions and unknown event codes.
 
-    Flags and a row digest are computed before the one shuffle by ``(state, id)``; the
-    per-row-copy and per-id aggregations then reuse that partitioning.
+    Flags and a 32-byte row digest are computed before any shuffle. Rows are first
+    combined per ``(state, id, digest)`` (spreading even a hot id over many tasks), then
+    per ``(state, id)`` with map-side partial aggregation, so no id's rows meet in one task.
     """
     weather = small_side(weather_lookup(weather_classes).select(F.col("weather_condition").alias("_wc"), F.lit(1).alias("_wk")))
     codes = small_side(code_lookup(event_code_table(code_pages)).select("_code", F.lit(1).alias("_ck")))
@@ -54,7 +55,7 @@ def raw_quality_report(raw: DataFrame, code_pages: DataFrame, weather_classes: D
         )
     )
     measures = ["bad_start_time", "bad_severity", "no_county", "unmapped_weather", "unknown_tmc"]
-    copies = flagged.repartition("state", "id").groupBy("state", "id", "_digest").agg(
+    copies = flagged.groupBy("state", "id", "_digest").agg(
         F.count(F.lit(1)).alias("_copies"), *[F.sum(m).alias(m) for m in measures]
     )
     per_id = copies.groupBy("state", "id").agg(

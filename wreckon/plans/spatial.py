@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.operators.joins import small_side
-from wreckon.operators.relational import count_by, in_period
+from wreckon.operators.relational import count_by, slice_incidents
 from wreckon.plans.demographics import vehicle_counts_clean
 from wreckon.plans.prepare import prepare_from
 from wreckon.plans.rates import county_rates
@@ -83,7 +83,7 @@ def severity_color(severity: Column) -> Column:
 
 
 def severity_points(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
-    scoped = in_period(incidents.where(F.col("state") == cfg.state), cfg, period)
+    scoped = slice_incidents(incidents, cfg, period)
     return scoped.where(F.col("severity").isin(list(SEVERITY_COLORS))).select(
         "id", "county", "severity", severity_color(F.col("severity")).alias("color"),
         F.col("start_lng").alias("lng"), F.col("start_lat").alias("lat"), "street",
@@ -101,7 +101,7 @@ def mercator_pixel(lng: Column, lat: Column, zoom: int) -> tuple[Column, Column]
 
 def severity_clusters(incidents: DataFrame, cfg: ReportConfig, period: str, zoom: int = 10, cell_px: int = 80) -> DataFrame:
     """Incidents merged per county, severity and ``cell_px`` screen cell at one zoom."""
-    scoped = in_period(incidents.where(F.col("state") == cfg.state), cfg, period)
+    scoped = slice_incidents(incidents, cfg, period)
     x, y = mercator_pixel(F.col("start_lng"), F.col("start_lat"), zoom)
     cells = scoped.select(
         "county", "severity", "start_lng", "start_lat",
@@ -123,7 +123,7 @@ def severity_marker_clusters(
     coarser level is derived from those partial sums by halving the cell indices. A
     cluster's point is the mean of its incidents' coordinates; ``n`` is its size.
     """
-    scoped = in_period(incidents.where(F.col("state") == cfg.state), cfg, period)
+    scoped = slice_incidents(incidents, cfg, period)
     x, y = mercator_pixel(F.col("start_lng"), F.col("start_lat"), max_zoom)
     finest = scoped.select(
         "severity", "start_lng", "start_lat",
@@ -157,7 +157,7 @@ def metric_cell(lng: Column, lat: Column, cell_m: float) -> tuple[Column, Column
 
 def density_grid(incidents: DataFrame, cfg: ReportConfig, period: str, cell_m: float = 200.0) -> DataFrame:
     """Incidents per county and metric cell, scaled to the county's densest cell."""
-    scoped = in_period(incidents.where(F.col("state") == cfg.state), cfg, period)
+    scoped = slice_incidents(incidents, cfg, period)
     cx, cy = metric_cell(F.col("start_lng"), F.col("start_lat"), cell_m)
     cells = count_by(scoped.select("county", cx.alias("cell_x"), cy.alias("cell_y")), ["county", "cell_x", "cell_y"])
     peak = cells.groupBy("county").agg(F.max("n").alias("_peak"))
