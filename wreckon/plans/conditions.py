@@ -212,6 +212,19 @@ def approx_distinct_locations(
     )
 
 
+def severity_by_daylight(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
+    """Severity mix by daylight (the feed's ``sunrise_sunset``: Day or Night) per county.
+
+    ``incidents`` must carry ``sunrise_sunset`` from the kept delivery; a missing value
+    is its own group. ``share`` is ``n`` over the county's incidents with the same daylight.
+    """
+    counts = count_by(_scoped(incidents, cfg, period), ["county", "sunrise_sunset", "severity"])
+    return counts.select(
+        "county", F.col("sunrise_sunset").alias("daylight"), "severity", "n",
+        share_within("n", ["county", "sunrise_sunset"]).alias("share"),
+    )
+
+
 # Jobs over the landed tables under ``root``.
 
 
@@ -283,5 +296,9 @@ def approx_top_streets_job(spark, root, cfg: ReportConfig = DEFAULT, period: str
     return approx_top_streets(_inc(spark, root, cfg), cfg, period or cfg.all_years_label, k)
 
 
+def severity_by_daylight_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):
+    return severity_by_daylight(_inc(spark, root, cfg, ["sunrise_sunset"]), cfg, period or cfg.all_years_label)
+
+
 def approx_distinct_locations_job(spark, root, cfg: ReportConfig = DEFAULT):
     return approx_distinct_locations(_inc(spark, root, cfg), cfg)

@@ -133,6 +133,28 @@ def severe_rates_by_county(
     return out.withColumn("severe_rank", dense_rank_desc("severe_rate", ["period"]))
 
 
+VEHICLE_TYPES = {"autos": "autos", "trucks": "trucks", "trailers": "trlrs", "other": "misc"}
+
+
+def county_vehicle_type_rates(
+    incidents: DataFrame, vehicles_clean: DataFrame, cfg: ReportConfig = DEFAULT, period: str | None = None
+) -> DataFrame:
+    """Incidents per 1,000 registered vehicles of each type (autos, trucks, trailers,
+    other) per county with incidents in the period; NULL where the sheet has no count."""
+    period = period or cfg.all_years_label
+    scoped = incidents.where((F.col("state") == cfg.state) & F.col("year").isin(cfg.years_of(period)))
+    counts = scoped.groupBy("county").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    veh = small_side(
+        vehicles_clean.where(F.col("state") == cfg.state).select("county", *VEHICLE_TYPES.values())
+    ).unpivot(["county"], list(VEHICLE_TYPES.values()), "_col", "vehicles")
+    names = F.create_map(*[x for k, v in VEHICLE_TYPES.items() for x in (F.lit(v), F.lit(k))])
+    out = counts.join(veh, "county", "left")
+    return out.select(
+        "county", F.try_element_at(names, F.col("_col")).alias("vehicle_type"), "n",
+        F.col("vehicles").cast("bigint").alias("vehicles"), rate_per(F.col("n"), F.col("vehicles")).alias("rate"),
+    )
+
+
 def county_year_pivot(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One row per county with a count column per year and the all-years total."""
     wide = pivot_years(incidents.where(F.col("state") == cfg.state), ["county"], cfg)
@@ -231,6 +253,12 @@ def county_year_pivot_job(spark: SparkSession, root: str, cfg: ReportConfig = DE
     return county_year_pivot(prepare_from(Tables(spark, root), cfg.state), cfg)
 
 
+def county_vehicle_type_rates_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = Tables(spark, root)
+    vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
+    return county_vehicle_type_rates(prepare_from(t, cfg.state), vehicles, cfg)
+
+
 def report_dimensions_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     return report_dimensions(prepare_from(Tables(spark, root), cfg.state), cfg)
 
