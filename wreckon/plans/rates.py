@@ -87,9 +87,13 @@ def county_distribution(rates: DataFrame, period: str) -> DataFrame:
 
 def county_kpis(rates: DataFrame, period: str) -> DataFrame:
     """Scorecard labels: counts with thousands separators, rates rounded up, rank out
-    of all counties of the table."""
+    of all counties of the table.
+
+    The rates table is dense (every county has a row in every period), so the number of
+    counties is the row count of the period, taken in the same pass with a window.
+    """
     one = rates.where(F.col("period") == period)
-    n_counties = rates.select(F.count_distinct("county")).scalar()
+    n_counties = F.count(F.lit(1)).over(Window.partitionBy("period"))
 
     def per_1000(c: str, unit: str):
         return F.when(
