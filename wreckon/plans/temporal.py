@@ -1,8 +1,9 @@
 """Time profiles: exposure (observed days), weekday and day-type rates, the hour x weekday
 heat table, the holiday effect and the monthly trend.
 
-Observed days are counted by first aggregating to ``(year, category, date)`` groups (at
-most 366 dates per year), so no distinct aggregate runs over the fact rows. Dense
+Observed days are counted by first aggregating to ``(county, year, category, date)``
+groups, so no distinct aggregate runs over the fact rows, and the county counts of the
+rates reports come from that same aggregate. Dense
 county x category outputs come from pivots over the short category lists, never from a
 cross join.
 """
@@ -18,6 +19,7 @@ from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import DAY_TYPES, WEEKDAYS, level_ordinal
 from wreckon.operators.relational import count_by
 from wreckon.plans.prepare import prepare_from
+from wreckon.session import checkpoint_root
 from wreckon.sources.holidays import holiday_calendar
 from wreckon.sources.tables import Tables
 
@@ -28,10 +30,25 @@ def _state_years(incidents: DataFrame, cfg: ReportConfig) -> DataFrame:
     return incidents.where((F.col("state") == cfg.state) & F.col("year").isin(list(cfg.years)))
 
 
-def exposure(incidents: DataFrame, key: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Statewide ``year, <key>, ordinal, n, days, rate`` where ``days`` counts the dates of
-    that category with at least one incident (observed, not calendar, days)."""
-    per_date = count_by(_state_years(incidents, cfg), ["year", key, "date"])
+def category_base(incidents: DataFrame, key: str, cfg: ReportConfig) -> DataFrame:
+    """``county, year, <key>, date, n``: the aggregate of the fact rows that both the
+    statewide exposure and the county counts are derived from."""
+    return count_by(_state_years(incidents, cfg), ["county", "year", key, "date"])
+
+
+def shared_category_base(incidents: DataFrame, key: str, cfg: ReportConfig) -> DataFrame:
+    """:func:`category_base` written once to the shared checkpoint folder.
+
+    The optimizer prunes the exposure branch and the county branch differently, so
+    without this they would each scan and de-duplicate the incidents. The aggregate has
+    at most one row per county, date and category, so writing it is cheap at any scale.
+    """
+    checkpoint_root(incidents.sparkSession)
+    return category_base(incidents, key, cfg).checkpoint(eager=True)
+
+
+def exposure_from_base(base: DataFrame, key: str) -> DataFrame:
+    per_date = base.groupBy("year", key, "date").agg(F.sum("n").alias("n"))
     per = per_date.groupBy("year", key).agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("days")
     )
@@ -41,6 +58,12 @@ def exposure(incidents: DataFrame, key: str, cfg: ReportConfig = DEFAULT) -> Dat
     )
 
 
+def exposure(incidents: DataFrame, key: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Statewide ``year, <key>, ordinal, n, days, rate`` where ``days`` counts the dates of
+    that category with at least one incident (observed, not calendar, days)."""
+    return exposure_from_base(category_base(incidents, key, cfg), key)
+
+
 def exposure_totals(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Incidents and observed days summed over the years, per weekday and per day type."""
     parts = []
@@ -55,17 +78,12 @@ def exposure_totals(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
     return both.withColumn("rate", F.try_divide(F.col("n").cast("double"), F.col("days")))
 
 
-def county_category_counts(incidents: DataFrame, key: str, cfg: ReportConfig, period: str) -> DataFrame:
+def county_category_counts(base: DataFrame, key: str, cfg: ReportConfig, period: str) -> DataFrame:
     """Dense ``county, <key>, n`` over every county with an incident in the configured
     years and every level of the category; ``n`` counts the period's incidents."""
     levels = CATEGORIES[key]
     in_p = F.col("year").isin(cfg.years_of(period))
-    wide = (
-        _state_years(incidents, cfg)
-        .groupBy("county")
-        .pivot(key, levels)
-        .agg(F.count(F.when(in_p, F.lit(1))))
-    )
+    wide = base.groupBy("county").pivot(key, levels).agg(F.sum(F.when(in_p, F.col("n"))))
     wide = wide.fillna(0, subset=levels)
     return wide.unpivot(["county"], levels, key, "n")
 
@@ -76,11 +94,14 @@ def category_rates(incidents: DataFrame, key: str, cfg: ReportConfig, period: st
     Exposure is computed statewide before any county is chosen, and only categories
     with exposure in a year of the period get rows.
     """
-    years = cfg.years_of(period)
-    days = exposure(incidents, key, cfg).where(F.col("year").isin(years)).groupBy(key).agg(
-        F.sum("days").cast("bigint").alias("days")
-    )
-    counts = county_category_counts(incidents, key, cfg, period)
+    in_p = F.col("year").isin(cfg.years_of(period))
+    base = shared_category_base(incidents, key, cfg)
+    # Conditional sums rather than a filter: a period filter would be pushed into this
+    # branch's copy of ``base`` and stop Spark from reusing one shuffle for both branches.
+    days = exposure_from_base(base, key).groupBy(key).agg(
+        F.sum(F.when(in_p, F.col("days"))).cast("bigint").alias("days")
+    ).where(F.col("days") > 0)
+    counts = county_category_counts(base, key, cfg, period)
     out = counts.join(days, key, "inner")
     return out.select(
         "county", key, level_ordinal(F.col(key), CATEGORIES[key]).alias("ordinal"),
@@ -92,11 +113,13 @@ def category_rates(incidents: DataFrame, key: str, cfg: ReportConfig, period: st
 def day_type_rates_literal(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
     """Day-type rates as the original report divides them: by the statewide incidents of
     the day type for a single year, by its observed days for the all-years period."""
-    years = cfg.years_of(period)
-    exp = exposure(incidents, "day_type", cfg).where(F.col("year").isin(years))
+    in_p = F.col("year").isin(cfg.years_of(period))
+    base = shared_category_base(incidents, "day_type", cfg)
     measure = "days" if period == cfg.all_years_label else "n"
-    div = exp.groupBy("day_type").agg(F.sum(measure).cast("bigint").alias("divisor"))
-    counts = county_category_counts(incidents, "day_type", cfg, period)
+    div = exposure_from_base(base, "day_type").groupBy("day_type").agg(
+        F.sum(F.when(in_p, F.col(measure))).cast("bigint").alias("divisor")
+    ).where(F.col("divisor") > 0)
+    counts = county_category_counts(base, "day_type", cfg, period)
     out = counts.join(div, "day_type", "inner")
     return out.select(
         "county", "day_type", level_ordinal(F.col("day_type"), DAY_TYPES).alias("ordinal"),
