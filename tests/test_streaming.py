@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.maintenance import upsert_batch
+from wreckon.plans.prepare import prepare_from, quarantine_invalid_accidents
 from wreckon.schemas import INCIDENT_COLUMNS
 from wreckon.sources.tables import Tables
 from wreckon.streaming import incident_stream as S
@@ -67,3 +68,25 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     assert _rows(S.read_stream_incidents(spark, out), INCIDENT_COLUMNS) == once
     assert _rows(S.read_counts(spark, out, "county_year_counts"), ["state", "county", "year", "n"]) == counts_once
     assert once == _rows(prepare_from(t, "CA"), INCIDENT_COLUMNS)
+
+
+def test_replay_after_partial_batch_fills_in_only_what_is_missing(spark, sf001):
+    t = Tables(spark, sf001)
+    raw = t.accidents_raw
+    out = tempfile.mkdtemp(prefix="partial-test-")
+    sync = S.IncidentSync(spark, t, out, None, ("daily_state_counts",))
+    first = raw.where(F.col("ingested_at") < "2018-01-01")
+    second = raw.where(F.col("ingested_at") >= "2018-01-01")
+    sync(first, 0)
+    # A run that stopped after storing batch 1's incidents but before its counts.
+    upsert_batch(spark, os.path.join(out, "incidents"), second, t, 2, None)
+    sync(second, 1)
+    expected = prepare_from(t, None)
+    assert _rows(S.read_stream_incidents(spark, out), INCIDENT_COLUMNS) == _rows(expected, INCIDENT_COLUMNS)
+    want = expected.groupBy("state", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("severity").isin(3, 4), 1)).alias("severe")
+    )
+    assert _rows(S.read_counts(spark, out, "daily_state_counts"), want.columns) == _rows(want, want.columns)
+    assert _rows(S.read_quarantine(spark, out), ["id", "state", "reason"]) == _rows(
+        quarantine_invalid_accidents(raw), ["id", "state", "reason"]
+    )

@@ -15,7 +15,7 @@ from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder
 from wreckon.sources.code_pages import event_code_table
 from wreckon.sources.holidays import holiday_calendar
-from wreckon.sources.snapshots import latest_before, read_latest, version_path, write_version
+from wreckon.sources.snapshots import latest_before, read_latest, read_version, write_version
 from wreckon.sources.tables import Tables
 
 STORED_COLUMNS = [*INCIDENT_COLUMNS, *VERSION_COLUMNS]
@@ -78,7 +78,7 @@ def stored_base(spark: SparkSession, table_root: str, version: int) -> DataFrame
     base = latest_before(spark, table_root, version)
     if base is None:
         return spark.createDataFrame([], stored_schema())
-    return spark.read.schema(stored_schema()).parquet(version_path(table_root, base)).select(*STORED_COLUMNS)
+    return read_version(spark, table_root, base, stored_schema()).select(*STORED_COLUMNS)
 
 
 def upsert_batch(
@@ -128,16 +128,18 @@ CSV_OPTIONS = {
 }
 
 
-def export_incidents_csv(incidents: DataFrame, path: str) -> None:
+def export_incidents_csv(incidents: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the incident table as header-row CSV: NULL as ``NA``, fields with commas,
-    quotes or line breaks quoted with inner quotes doubled, booleans as TRUE/FALSE."""
+    quotes or line breaks quoted with inner quotes doubled, booleans as TRUE/FALSE.
+
+    By default an existing ``path`` is an error rather than replaced."""
     cols = []
     for field in INCIDENT_SCHEMA.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.BooleanType):
             c = F.when(c, F.lit("TRUE")).when(~c, F.lit("FALSE"))
         cols.append(c.alias(field.name))
-    incidents.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    incidents.select(*cols).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -119,5 +119,5 @@ def severity_risk_model_job(
     incidents = prepare_from(Tables(spark, root), None, RAW_CARRY)
     frame = model_frame(incidents).checkpoint(eager=True)
     model = train_severity_model(frame, list(train_years))
-    model.write().overwrite().save(fresh_folder(spark, "severity-model"))
+    model.write().save(fresh_folder(spark, "severity-model"))
     return score_severity(model, frame, score_year)

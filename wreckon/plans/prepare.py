@@ -147,8 +147,9 @@ def quarantine_invalid_accidents(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_incidents(incidents: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store the incident table partitioned by year so year filters prune files."""
+def write_incidents(incidents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store the incident table partitioned by year so year filters prune files; by
+    default an existing ``path`` is an error rather than replaced."""
     incidents.write.mode(mode).partitionBy("year").parquet(path)
 
 
@@ -174,7 +175,7 @@ def run_preparation(
     bad = latest.where(F.col("_reason").isNotNull()).select(
         "id", "state", "source_file", "ingested_at", F.col("_reason").alias("reason")
     )
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     valid = latest.where(F.col("_reason").isNull()).drop("_reason")
     incidents = enrich(
         valid,

@@ -3,17 +3,18 @@
 The landed feed is read with Structured Streaming's file source. Each micro-batch is
 applied in ``foreachBatch``:
 
-1. its invalid deliveries are written to ``quarantine/batch=<id>``;
+1. its invalid deliveries are written to the quarantine table as version ``batch id + 1``;
 2. it is merged by id into the newest stored incident version older than the batch,
    and the result is written as version ``batch id + 1``;
 3. the rows that merge removed and added are turned into count deltas, which are
    added to the previous versions of the per-(state, county, year) and per-(state,
    date) count tables.
 
-Every write of batch ``k`` goes to a folder named for ``k`` and is computed only from
-versions older than ``k``. When a run stops after writing but before the stream commits
-the batch, the restarted run replays ``k`` and rewrites the same folders, so nothing is
-lost or counted twice. Progress lives in the stream's checkpoint folder.
+Every write of batch ``k`` is version ``k + 1`` of its table and is computed only from
+older versions. When a run stops after writing but before the stream commits the batch,
+the restarted run replays ``k``: versions already complete are kept as they are and
+missing ones are written, so nothing is lost, counted twice or deleted. Progress lives
+in the stream's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from wreckon.plans.maintenance import read_stored_incidents, upsert_batch
 from wreckon.plans.prepare import quarantine_invalid_accidents
 from wreckon.schemas import INCIDENT_COLUMNS, RAW_SCHEMA
 from wreckon.session import fresh_folder
-from wreckon.sources.snapshots import latest_before, read_latest, version_path, write_version
+from wreckon.sources.snapshots import latest_before, read_all_versions, read_latest, read_version, write_version
 from wreckon.sources.tables import Tables, table_path
 
 COUNT_TABLES = {
@@ -61,7 +62,7 @@ def apply_count_delta(spark: SparkSession, root: str, name: str, removed: DataFr
     if base_version is None:
         base = spark.createDataFrame([], schema)
     else:
-        base = spark.read.schema(schema).parquet(version_path(root, base_version))
+        base = read_version(spark, root, base_version, schema)
     summed = base.unionByName(delta).groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     write_version(summed.where(F.col("n") != 0).select(*[f.name for f in schema.fields]), root, version)
 
@@ -82,9 +83,7 @@ class IncidentSync:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         scoped = batch if self.state is None else batch.where(F.col("state") == self.state)
-        quarantine_invalid_accidents(scoped).write.mode("overwrite").parquet(
-            f"{self.path('quarantine')}/batch={batch_id}"
-        )
+        write_version(quarantine_invalid_accidents(scoped), self.path("quarantine"), version)
         removed, added = upsert_batch(self.spark, self.path("incidents"), scoped, self.tables, version, self.state)
         for name in self.counts:
             apply_count_delta(self.spark, self.path(name), name, removed, added, version)
@@ -134,6 +133,11 @@ def read_stream_incidents(spark: SparkSession, out_root: str) -> DataFrame:
     return df.select(*INCIDENT_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Every quarantined delivery of every batch so far."""
+    return read_all_versions(spark, posixpath.join(out_root.rstrip("/"), "quarantine"))
+
+
 def read_counts(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     _, schema = COUNT_TABLES[name]
     df = read_latest(spark, posixpath.join(out_root.rstrip("/"), name), schema)
