@@ -26,13 +26,18 @@ def test_upsert_is_idempotent_and_leaves_other_ids(spark, sf001):
     before, after = raw.where(F.col("ingested_at") < cut), raw.where(F.col("ingested_at") >= cut)
     root = tempfile.mkdtemp(prefix="upsert-test-")
     initial = prepare_incidents(before, t.code_pages, t.holiday_dates, t.weather_classes, "CA", VERSION_COLUMNS)
-    M.write_version(initial.select(*M.STORED_COLUMNS), root, 0, ["year"])
+    M.write_base(initial, root, 0)
     M.upsert_batch(spark, root, after, t, 1, "CA")
     once = _rows(M.read_stored_incidents(spark, root))
     assert once == _rows(prepare_from(t, "CA"))
-    # The same batch again, as a new version: nothing changes.
-    M.upsert_batch(spark, root, after, t, 2, "CA")
-    assert committed_versions(spark, root) == [0, 1, 2]
+    # The same batch again, as a new version: nothing changes, and its change set is empty.
+    removed, added = M.upsert_batch(spark, root, after, t, 2, "CA")
+    assert committed_versions(spark, root + "/deltas") == [1, 2]
+    assert removed.count() == 0 and added.count() == 0
+    assert _rows(M.read_stored_incidents(spark, root)) == once
+    # Compaction folds the deltas into a new base without changing the table.
+    assert M.compact_incidents(spark, root) == 2
+    assert committed_versions(spark, root + "/base") == [0, 2]
     assert _rows(M.read_stored_incidents(spark, root)) == once
     # Ids the batch never mentions keep their stored rows exactly.
     touched = after.where(F.col("state") == "CA").select("id").distinct()

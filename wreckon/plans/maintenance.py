@@ -1,11 +1,16 @@
 """Keeping the stored incident table current: merging newly landed deliveries by id, and
-writing the CSV hand-off file."""
+writing the CSV hand-off file.
+
+``merge_deliveries`` is the merge as one DataFrame (for a table rewritten in full);
+``upsert_batch`` applies a batch to the stored, merge-on-read table, whose cost grows
+with the batch rather than the table.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +20,7 @@ from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder
 from wreckon.sources.code_pages import event_code_table
 from wreckon.sources.holidays import holiday_calendar
-from wreckon.sources.snapshots import latest_before, read_latest, read_version, write_version
+from wreckon.sources.snapshots import committed_versions, read_version, read_versions, write_version
 from wreckon.sources.tables import Tables
 
 STORED_COLUMNS = [*INCIDENT_COLUMNS, *VERSION_COLUMNS]
@@ -73,12 +78,90 @@ def merge_deliveries(
     return kept.unionByName(added)
 
 
-def stored_base(spark: SparkSession, table_root: str, version: int) -> DataFrame:
-    """The newest stored version older than ``version`` (an empty table if none)."""
-    base = latest_before(spark, table_root, version)
-    if base is None:
-        return spark.createDataFrame([], stored_schema())
-    return read_version(spark, table_root, base, stored_schema()).select(*STORED_COLUMNS)
+def stored_schema() -> T.StructType:
+    return T.StructType(
+        [*INCIDENT_SCHEMA.fields, T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType())]
+    )
+
+
+def delta_schema() -> T.StructType:
+    return T.StructType(
+        [*stored_schema().fields, T.StructField("_valid", T.BooleanType()), T.StructField("_layer", T.LongType())]
+    )
+
+
+# The stored incident table, merge-on-read.
+#
+# ``<root>/base`` holds compacted snapshots and ``<root>/deltas`` one write-once folder
+# per applied batch with that batch's latest delivery per id: valid deliveries enriched,
+# invalid ones as a marker (keys and version only). The current table is the latest
+# delivery per (state, id) over the newest base and the deltas after it, keeping ids
+# whose latest delivery is valid; a batch therefore costs a write of its own rows, not a
+# rewrite of the table. ``compact_incidents`` folds the deltas into a new base.
+
+
+def _base_root(root: str) -> str:
+    return f"{root.rstrip('/')}/base"
+
+
+def _delta_root(root: str) -> str:
+    return f"{root.rstrip('/')}/deltas"
+
+
+def delivery_rows(
+    batch: DataFrame, tables: Tables, state: str | None = DEFAULT.state
+) -> DataFrame:
+    """A batch's latest delivery per ``(state, id)`` as stored rows with ``_valid``."""
+    latest = split_latest(batch, state)
+    valid = enrich(
+        latest.where(F.col("_reason").isNull()),
+        event_code_table(tables.code_pages),
+        holiday_calendar(tables.holiday_dates),
+        tables.weather_classes,
+        VERSION_COLUMNS,
+    ).select(*STORED_COLUMNS, F.lit(True).alias("_valid"))
+    keep = {"state", "id", *VERSION_COLUMNS}
+    marker = latest.where(F.col("_reason").isNotNull()).select(
+        *[F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name) for f in stored_schema().fields],
+        F.lit(False).alias("_valid"),
+    )
+    return valid.unionByName(marker)
+
+
+def table_layers(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame | None:
+    """Base and delta rows visible at version ``as_of`` (all versions when None), with
+    ``_valid`` and the ``_layer`` (version) each row came from."""
+    bases = [v for v in committed_versions(spark, _base_root(root)) if as_of is None or v <= as_of]
+    base_v = bases[-1] if bases else None
+    parts = []
+    if base_v is not None:
+        base = read_version(spark, _base_root(root), base_v, stored_schema())
+        parts.append(base.select(*STORED_COLUMNS, F.lit(True).alias("_valid"), F.lit(base_v).cast("long").alias("_layer")))
+    deltas = [
+        v for v in committed_versions(spark, _delta_root(root))
+        if (base_v is None or v > base_v) and (as_of is None or v <= as_of)
+    ]
+    if deltas:
+        parts.append(read_versions(spark, _delta_root(root), deltas, delta_schema()).select(*STORED_COLUMNS, "_valid", "_layer"))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def latest_state(layers: DataFrame) -> DataFrame:
+    """Latest delivery per ``(state, id)`` across layers, valid or not."""
+    w = Window.partitionBy("state", "id").orderBy(
+        F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), F.col("_layer").desc()
+    )
+    return layers.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def current_incidents(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame | None:
+    """The stored incident table (with delivery versions) as of a version."""
+    layers = table_layers(spark, root, as_of)
+    if layers is None:
+        return None
+    return latest_state(layers).where(F.col("_valid")).select(*STORED_COLUMNS)
 
 
 def upsert_batch(
@@ -89,28 +172,49 @@ def upsert_batch(
     version: int,
     state: str | None = DEFAULT.state,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge ``batch`` into the newest stored version older than ``version`` and store the
-    result as ``version``; re-running the same version rewrites the same table.
+    """Apply ``batch`` to the stored table as delta ``version`` (write-once: re-running a
+    version that is complete leaves it as it is).
 
-    Returns the ``(removed, added)`` rows of the change, for incremental aggregates.
+    Returns the ``(removed, added)`` incident rows of the change, for incremental
+    aggregates: a batch delivery wins when it is newer than the id's latest stored
+    delivery; then the stored row (if valid) is removed and the delivery (if valid)
+    added. Only stored rows of the batch's ids are shuffled to find them.
     """
-    existing = stored_base(spark, table_root, version)
-    kept, removed, added = merge_changes(
-        existing, batch, tables.code_pages, tables.holiday_dates, tables.weather_classes, state
-    )
-    write_version(kept.unionByName(added), table_root, version, ["year"])
+    rows = delivery_rows(batch, tables, state).withColumn("_layer", F.lit(version).cast("long"))
+    write_version(rows, _delta_root(table_root), version, ["year"])
+    new = read_version(spark, _delta_root(table_root), version, delta_schema())
+    layers = table_layers(spark, table_root, version - 1)
+    if layers is None:
+        return new.where(F.lit(False)).select(*STORED_COLUMNS), new.where(F.col("_valid")).select(*STORED_COLUMNS)
+    keys = new.select("state", "id").distinct()
+    prev = latest_state(layers.join(keys, ["state", "id"], "left_semi"))
+    pv = prev.select("state", "id", F.struct(*VERSION_COLUMNS).alias("_pver"), F.col("_valid").alias("_pvalid"))
+    nv = new.select("state", "id", F.struct(*VERSION_COLUMNS).alias("_nver"))
+    wins = nv.join(pv, ["state", "id"], "left").where(F.col("_pver").isNull() | (F.col("_nver") > F.col("_pver")))
+    winning = wins.select("state", "id")
+    removed = prev.where(F.col("_valid")).join(winning, ["state", "id"], "left_semi").select(*STORED_COLUMNS)
+    added = new.where(F.col("_valid")).join(winning, ["state", "id"], "left_semi").select(*STORED_COLUMNS)
     return removed, added
 
 
-def stored_schema() -> T.StructType:
-    return T.StructType(
-        [*INCIDENT_SCHEMA.fields, T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType())]
-    )
+def compact_incidents(spark: SparkSession, table_root: str) -> int | None:
+    """Write the current table as a new base at the newest delta version; later reads
+    start from it. Returns that version (None when there is nothing to compact)."""
+    versions = committed_versions(spark, _delta_root(table_root))
+    if not versions:
+        return None
+    current = current_incidents(spark, table_root, versions[-1])
+    write_version(current, _base_root(table_root), versions[-1], ["year"])
+    return versions[-1]
+
+
+def write_base(incidents: DataFrame, table_root: str, version: int = 0) -> str:
+    """Store an initial snapshot (incident columns plus delivery versions) as a base."""
+    return write_version(incidents.select(*STORED_COLUMNS), _base_root(table_root), version, ["year"])
 
 
 def read_stored_incidents(spark: SparkSession, table_root: str) -> DataFrame | None:
-    df = read_latest(spark, table_root, stored_schema())
-    return None if df is None else df.select(*STORED_COLUMNS)
+    return current_incidents(spark, table_root)
 
 
 # CSV hand-off file.
@@ -161,7 +265,7 @@ def upsert_accidents_job(
     before = t.accidents_raw.where(F.col("ingested_at") < F.lit(cutoff))
     after = t.accidents_raw.where(F.col("ingested_at") >= F.lit(cutoff))
     initial = prepare_incidents(before, t.code_pages, t.holiday_dates, t.weather_classes, cfg.state, VERSION_COLUMNS)
-    write_version(initial.select(*STORED_COLUMNS), table_root, 0, ["year"])
+    write_base(initial, table_root, 0)
     upsert_batch(spark, table_root, after, t, 1, cfg.state)
     return read_stored_incidents(spark, table_root).select(*INCIDENT_COLUMNS)
 

@@ -82,8 +82,20 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
 
 def read_all_versions(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """Union of one complete attempt of every version (for append-only tables)."""
+    versions = committed_versions(spark, root)
+    return read_versions(spark, root, versions, schema) if versions else None
+
+
+def read_versions(spark: SparkSession, root: str, versions: list[int], schema=None) -> DataFrame:
+    """Union of one complete attempt of each listed version, read in one scan.
+
+    The folders are read relative to ``root``, so the version folder name is a partition
+    column (``v``) of the scan; only the columns of ``schema`` (or the data's) are kept.
+    """
     attempts = _attempts(spark, root)
-    if not attempts:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[paths[0] for _, paths in sorted(attempts.items())])
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(*[attempts[v][0] for v in versions])
+    keep = schema.fieldNames() if schema is not None else [c for c in df.columns if c != "v"]
+    return df.select(*keep)
