@@ -190,23 +190,18 @@ def approx_distinct_locations(
 
     A theta sketch holds every hash until it has ``2**lg_nom_entries`` of them, so the
     estimate is exact below that; above it the relative error is about
-    ``1 / sqrt(2**lg_nom_entries)`` (0.8 % at the default). Per-year sketches are merged
-    into the all-years sketch, so the fact table is scanned once.
+    ``1 / sqrt(2**lg_nom_entries)`` (0.8 % at the default). Each incident feeds its year's
+    and the all-years sketch in the same pass (as grouping sets would), so the incidents
+    are scanned once and sketches are merged per task before the shuffle.
     """
     scoped = incidents.where((F.col("state") == cfg.state) & F.col("year").isin(list(cfg.years)))
     point = F.concat_ws(",", F.col("start_lng").cast("string"), F.col("start_lat").cast("string"))
-    per_year = scoped.groupBy("county", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.theta_sketch_agg(point, lg_nom_entries).alias("_sk"),
+    periods = F.explode(F.array(F.col("year").cast("string"), F.lit(cfg.all_years_label))).alias("period")
+    both = scoped.select("county", periods, point.alias("_point"))
+    agg = both.groupBy("county", "period").agg(
+        F.count(F.lit(1)).alias("n"), F.theta_sketch_agg("_point", lg_nom_entries).alias("_sk")
     )
-    yearly = per_year.select(
-        "county", F.col("year").cast("string").alias("period"), "n", "_sk"
-    )
-    overall = per_year.groupBy("county").agg(
-        F.sum("n").alias("n"), F.theta_union_agg("_sk", lg_nom_entries).alias("_sk")
-    ).select("county", F.lit(cfg.all_years_label).alias("period"), "n", "_sk")
-    both = yearly.unionByName(overall)
-    return both.select(
+    return agg.select(
         "county", "period", F.col("n").cast("bigint").alias("n"),
         F.theta_sketch_estimate("_sk").cast("bigint").alias("locations"),
     )

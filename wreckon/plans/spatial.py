@@ -65,12 +65,21 @@ def extreme_counties(rates: DataFrame, place_points: DataFrame, state_label: str
     """The ``k`` counties with the most and the ``k`` with the fewest incidents, ties by
     name, each with its geocoded point (NULL when the place table lacks it)."""
     one = rates.where(F.col("period") == period)
-    sides = []
-    for side, order in (("top", F.col("n").desc()), ("bottom", F.col("n").asc())):
-        w = Window.partitionBy("period").orderBy(order, F.col("county"))
-        ranked = one.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
-        sides.append(ranked.select(F.lit(side).alias("side"), "position", "county", "n"))
-    both = sides[0].unionByName(sides[1])
+    by_period = Window.partitionBy("period")
+    ranked = one.select(
+        "county", "n",
+        F.row_number().over(by_period.orderBy(F.col("n").desc(), F.col("county"))).alias("_top"),
+        F.row_number().over(by_period.orderBy(F.col("n").asc(), F.col("county"))).alias("_bottom"),
+    ).where((F.col("_top") <= k) | (F.col("_bottom") <= k))
+    sides = F.explode(
+        F.array(
+            F.struct(F.lit("top").alias("side"), F.col("_top").alias("position")),
+            F.struct(F.lit("bottom").alias("side"), F.col("_bottom").alias("position")),
+        )
+    )
+    both = ranked.select("county", "n", sides.alias("_s")).select(
+        "_s.side", F.col("_s.position").cast("int").alias("position"), "county", "n"
+    ).where(F.col("position") <= k)
     points = small_side(
         place_points.where(F.col("state") == state_label).dropDuplicates(["county", "state"]).select("county", "lng", "lat")
     )
@@ -160,10 +169,10 @@ def density_grid(incidents: DataFrame, cfg: ReportConfig, period: str, cell_m: f
     scoped = slice_incidents(incidents, cfg, period)
     cx, cy = metric_cell(F.col("start_lng"), F.col("start_lat"), cell_m)
     cells = count_by(scoped.select("county", cx.alias("cell_x"), cy.alias("cell_y")), ["county", "cell_x", "cell_y"])
-    peak = cells.groupBy("county").agg(F.max("n").alias("_peak"))
-    return cells.join(peak, "county").select(
-        "county", "cell_x", "cell_y", "n", (F.col("n") / F.col("_peak")).alias("intensity")
-    )
+    # A window over the aggregated cells: a county's cells are bounded by its area, not
+    # by its number of incidents, and this keeps the incidents to one pass.
+    peak = F.max("n").over(Window.partitionBy("county"))
+    return cells.select("county", "cell_x", "cell_y", "n", (F.col("n") / peak).alias("intensity"))
 
 
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]

@@ -65,17 +65,29 @@ def exposure(incidents: DataFrame, key: str, cfg: ReportConfig = DEFAULT) -> Dat
 
 
 def exposure_totals(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Incidents and observed days summed over the years, per weekday and per day type."""
-    parts = []
-    for key in ("day", "day_type"):
-        e = exposure(incidents, key, cfg)
-        parts.append(
-            e.groupBy(F.col(key).alias("category"), "ordinal").agg(
-                F.sum("n").cast("bigint").alias("n"), F.sum("days").cast("bigint").alias("days")
-            ).select(F.lit(key).alias("kind"), "category", "ordinal", "n", "days")
+    """Incidents and observed days summed over the years, per weekday and per day type.
+
+    Each incident is counted under its weekday and its day type in one pass; days are
+    observed per year and then summed, which is exact since years share no dates.
+    """
+    kinds = F.explode(
+        F.array(
+            F.struct(F.lit("day").alias("kind"), F.col("day").alias("category")),
+            F.struct(F.lit("day_type").alias("kind"), F.col("day_type").alias("category")),
         )
-    both = parts[0].unionByName(parts[1])
-    return both.withColumn("rate", F.try_divide(F.col("n").cast("double"), F.col("days")))
+    ).alias("_k")
+    rows = _state_years(incidents, cfg).select("year", "date", kinds).select("year", "date", "_k.kind", "_k.category")
+    per_date = count_by(rows, ["kind", "category", "year", "date"])
+    per = per_date.groupBy("kind", "category").agg(
+        F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("days")
+    )
+    ordinal = F.when(F.col("kind") == "day", level_ordinal(F.col("category"), WEEKDAYS)).otherwise(
+        level_ordinal(F.col("category"), DAY_TYPES)
+    )
+    return per.select(
+        "kind", "category", ordinal.alias("ordinal"), "n", "days",
+        F.try_divide(F.col("n").cast("double"), F.col("days")).alias("rate"),
+    )
 
 
 def county_category_counts(base: DataFrame, key: str, cfg: ReportConfig, period: str) -> DataFrame:
