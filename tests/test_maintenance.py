@@ -65,3 +65,17 @@ def test_csv_round_trip_with_awkward_text(spark):
     assert '"Main ""Old"" St, North"' in text and ",NA," in text and ",TRUE," in text
     assert "2016-07-04 08:15:00" in text
     assert _rows(M.read_incidents_csv(spark, out)) == _rows(df)
+
+
+def test_one_shot_merge_equals_preparing_everything(spark, odd):
+    t = Tables(spark, odd)
+    raw = t.accidents_raw
+    cut = datetime(2018, 3, 1)
+    before = prepare_incidents(
+        raw.where(F.col("ingested_at") < cut), t.code_pages, t.holiday_dates, t.weather_classes, "CA", VERSION_COLUMNS
+    )
+    merged = M.merge_deliveries(
+        before.select(*M.STORED_COLUMNS), raw.where(F.col("ingested_at") >= cut),
+        t.code_pages, t.holiday_dates, t.weather_classes, "CA",
+    )
+    assert _rows(merged) == _rows(prepare_from(t, "CA"))

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and zero-filling joins."""
+"""Join helpers: size-checked broadcasts of dimension tables."""
 
 from __future__ import annotations
 
@@ -30,8 +30,3 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     if row_count(df) <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def fill_zero(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace missing measures with 0 after a pivot or an outer join."""
-    return df.fillna(0, subset=cols)

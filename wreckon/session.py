@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,13 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's written tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/wreckon-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme for code that must touch the local file system."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-def ensure_dir(uri: str) -> None:
-    if uri.startswith("file:") or "://" not in uri:
-        os.makedirs(local_path(uri), exist_ok=True)
