@@ -68,6 +68,32 @@ def weather_lookup(weather_classes: DataFrame) -> DataFrame:
     return weather_classes.groupBy("weather_condition").agg(F.min("weather_type").alias("weather_type"))
 
 
+def event_code_lookup(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Attach ``event_description`` of the code equal to the decimal ``tmc``; rows with
+    no or an unknown code keep a NULL description. Never multiplies rows."""
+    lookup = small_side(code_lookup(codes))
+    return df.join(lookup, df["tmc"] == lookup["_code"], "left").drop("_code")
+
+
+def holiday_flag(df: DataFrame, holidays: DataFrame, date_col: str = "date") -> DataFrame:
+    """``is_holiday``: the row's date is listed for its state. ``holidays`` must hold
+    distinct ``(state, holiday_date)`` pairs (see ``holiday_calendar``)."""
+    hol = small_side(holidays.select(F.col("state").alias("_h_state"), F.col("holiday_date").alias("_h_date")))
+    on = (F.col("state") == F.col("_h_state")) & (F.col(date_col) == F.col("_h_date"))
+    joined = df.join(hol, on, "left")
+    return joined.withColumn("is_holiday", F.col("_h_date").isNotNull()).drop("_h_state", "_h_date")
+
+
+def weather_class(df: DataFrame, weather_classes: DataFrame) -> DataFrame:
+    """``weather_type`` of the exactly equal condition; unmapped conditions get NULL."""
+    return df.join(small_side(weather_lookup(weather_classes)), "weather_condition", "left")
+
+
+def calendar_parts(df: DataFrame, text_col: str = "start_time") -> DataFrame:
+    """``start_ts`` (zoneless) and ``date`` from the local wall-clock text."""
+    return df.withColumn("start_ts", parse_local_time(F.col(text_col))).withColumn("date", F.to_date("start_ts"))
+
+
 def enrich(
     valid: DataFrame,
     codes: DataFrame,
@@ -75,19 +101,10 @@ def enrich(
     weather_classes: DataFrame,
     carry: list[str] | None = None,
 ) -> DataFrame:
-    """Add codes, calendar parts, the holiday flag and weather classes to valid deliveries."""
+    """Add codes, calendar parts, the holiday flag and weather classes to valid
+    deliveries; every join is a size-checked broadcast of a small dimension."""
     carry = [c for c in (carry or []) if c not in INCIDENT_COLUMNS]
-    lookup = small_side(code_lookup(codes))
-    hol = small_side(holidays.select(F.col("state").alias("_h_state"), F.col("holiday_date").alias("_h_date")))
-    weather = small_side(weather_lookup(weather_classes))
-    ts = parse_local_time(F.col("start_time"))
-    base = valid.withColumn("start_ts", ts).withColumn("date", F.to_date("start_ts"))
-    joined = (
-        base.join(lookup, base["tmc"] == lookup["_code"], "left")
-        .join(hol, (F.col("state") == F.col("_h_state")) & (F.col("date") == F.col("_h_date")), "left")
-        .join(weather, "weather_condition", "left")
-    )
-    holiday = F.col("_h_date").isNotNull()
+    joined = weather_class(holiday_flag(event_code_lookup(calendar_parts(valid), codes), holidays), weather_classes)
     weekend = is_weekend(F.col("date"))
     return joined.select(
         "id", "state", "county", "city", "street", "severity", "tmc", "event_description",
@@ -97,8 +114,8 @@ def enrich(
         F.hour("start_ts").alias("hour"),
         weekday_name(F.col("date")).alias("day"),
         weekend.alias("is_weekend"),
-        holiday.alias("is_holiday"),
-        day_type(holiday, weekend).alias("day_type"),
+        "is_holiday",
+        day_type(F.col("is_holiday"), weekend).alias("day_type"),
         "bump", "stop", "give_way", "traffic_signal", "traffic_calming",
         *carry,
     )

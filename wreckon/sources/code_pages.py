@@ -12,7 +12,7 @@ ROW_RE = r"(?is)<tr(?:\s[^>]*)?>(.*?)</tr>"
 CELL_RE = r"(?is)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>"
 
 
-def html_table_rows(pages: DataFrame, html_col: str = "html", skip_rows: int = 1) -> DataFrame:
+def html_table_extract(pages: DataFrame, html_col: str = "html", skip_rows: int = 1) -> DataFrame:
     """Cells of each row of the first table of every page, minus its first ``skip_rows`` rows.
 
     Returns the page columns plus ``row_pos`` (1-based among kept rows) and ``cells``
@@ -41,7 +41,7 @@ def event_code_table(code_pages: DataFrame) -> DataFrame:
     Only the newest page that has a table is read; its header row is dropped and later
     tables are ignored. ``row_pos`` keeps the row order of the page.
     """
-    rows = html_table_rows(latest_page_with_table(code_pages))
+    rows = html_table_extract(latest_page_with_table(code_pages))
     return rows.select(
         F.try_element_at("cells", F.lit(1)).alias("_c0"),
         F.try_element_at("cells", F.lit(2)).alias("_c1"),
