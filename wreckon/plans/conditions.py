@@ -19,8 +19,8 @@ from wreckon.plans.prepare import prepare_from, weather_lookup
 from wreckon.schemas import REPORT_FEATURES
 from wreckon.sources.tables import Tables
 
-# The original positional weather classing: slot i holds the class of the i-th distinct
-# condition in order of first appearance (None: no class). Three slots per line.
+# Positional weather classing: slot i holds the class of the i-th distinct condition in
+# order of first appearance (None: no class). Three slots per line.
 WEATHER_SLOTS = [
     "Clear", "Cloudy", "Haze/Fog",
     "Cloudy", "Cloudy", "Cloudy",
@@ -85,9 +85,9 @@ def severity_share(incidents: DataFrame, cfg: ReportConfig, keys: list[str]) ->
 
 
 def severity_share_state_literal(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The statewide mix as the original report computes it: a severity missing from a
-    year is NULL there and in the all-years total, and a period with any NULL count gets
-    NULL shares and labels throughout."""
+    """The statewide mix in the legacy convention: a severity missing from a year is NULL
+    there and in the all-years total, and a period with any NULL count gets NULL shares
+    and labels throughout."""
     scoped = incidents.where(F.col("state") == cfg.state)
     years = list(cfg.years)
     wide = scoped.where(F.col("year").isin(years)).groupBy("severity").pivot("year", years).count()

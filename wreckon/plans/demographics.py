@@ -133,8 +133,8 @@ def period_fanout(rates: DataFrame) -> DataFrame:
 
 
 def age_band_population_literal(population: DataFrame, rates: DataFrame, state: str = DEFAULT.state) -> DataFrame:
-    """Age-band residents multiplied by the county's number of period rows (1 without any),
-    the figure the original report shows after its unfiltered period join."""
+    """Age-band residents multiplied by the county's number of period rows (1 without any):
+    the legacy figure of a population joined to every period row of its county."""
     fan = period_fanout(rates)
     bands = age_band_population(population, state)
     return bands.join(fan, "county", "left").select(

@@ -123,8 +123,8 @@ def category_rates(incidents: DataFrame, key: str, cfg: ReportConfig, period: st
 
 
 def day_type_rates_literal(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
-    """Day-type rates as the original report divides them: by the statewide incidents of
-    the day type for a single year, by its observed days for the all-years period."""
+    """Day-type rates in the legacy convention: divided by the statewide incidents of the
+    day type for a single year, and by its observed days for the all-years period."""
     in_p = F.col("year").isin(cfg.years_of(period))
     base = shared_category_base(incidents, "day_type", cfg)
     measure = "days" if period == cfg.all_years_label else "n"
