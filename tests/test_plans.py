@@ -30,13 +30,17 @@ def test_preparation_plan(spark, sf001):
     assert "WindowGroupLimit" in lines[shuffle + 1], "a partial row limit must sit below the id shuffle"
 
 
+# Every report job of the plan modules; jobs that write tables, train a model or run a
+# stream are checked elsewhere.
+WRITERS = {
+    "prepare_incidents_job", "quarantine_invalid_accidents_job", "upsert_accidents_job",
+    "export_incidents_csv_job", "severity_risk_model_job", "hotspot_cell_clusters_job",
+}
 REPORTS = [
-    rates.county_rates_job, rates.county_kpis_job, rates.state_period_summary_job, conditions.severity_share_county_job,
-    conditions.road_feature_severity_job, conditions.top_streets_by_county_job, conditions.approx_top_streets_job,
-    conditions.approx_distinct_locations_job, temporal.weekday_rates_job, temporal.county_monthly_trend_job,
-    temporal.holiday_effect_by_county_job, spatial.density_grid_job, spatial.choropleth_table_job,
-    spatial.severity_marker_clusters_job, quality.raw_quality_report_job, quality.county_coverage_check_job,
-    browse.incident_search_page_job, demographics.county_demographics_job, dimensions.gender_population_literal_job,
+    getattr(module, name)
+    for module in (browse, conditions, demographics, dimensions, quality, rates, spatial, temporal)
+    for name in sorted(vars(module))
+    if name.endswith("_job") and name not in WRITERS and getattr(module, name).__module__ == module.__name__
 ]
 
 
