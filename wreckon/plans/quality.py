@@ -25,9 +25,13 @@ LATE_AFTER_SECONDS = 7 * 24 * 3600
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's JSON form: equal rows give equal digests, so whole-row
-    duplicates are counted without shuffling the rows themselves."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """A 128-bit digest of the whole row: two 64-bit xxHash values over the columns in
+    forward and reverse order. Equal rows give equal digests, so whole-row duplicates
+    are counted without shuffling the rows themselves. Digests are only compared among
+    the deliveries of one id, so a false match needs two 64-bit collisions within a
+    handful of rows."""
+    cols = [F.col(c) for c in df.columns]
+    return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols)).alias("h2"))
 
 
 def raw_quality_report(raw: DataFrame, code_pages: DataFrame, weather_classes: DataFrame) -> DataFrame:
