@@ -220,6 +220,13 @@ def severity_by_daylight(incidents: DataFrame, cfg: ReportConfig, period: str) -
     )
 
 
+def hourly_severity_share(incidents: DataFrame, cfg: ReportConfig, period: str) -> DataFrame:
+    """Severity mix by local hour of day per county for a period: ``n`` incidents of the
+    county, hour and severity, and ``share`` of the county's incidents in that hour."""
+    counts = count_by(_scoped(incidents, cfg, period), ["county", "hour", "severity"])
+    return counts.withColumn("share", share_within("n", ["county", "hour"]))
+
+
 # Jobs over the landed tables under ``root``.
 
 
@@ -295,5 +302,9 @@ def severity_by_daylight_job(spark, root, cfg: ReportConfig = DEFAULT, period: s
     return severity_by_daylight(_inc(spark, root, cfg, ["sunrise_sunset"]), cfg, period or cfg.all_years_label)
 
 
+def hourly_severity_share_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):
+    return hourly_severity_share(_inc(spark, root, cfg), cfg, period or cfg.all_years_label)
+
+
 def approx_distinct_locations_job(spark, root, cfg: ReportConfig = DEFAULT):
     return approx_distinct_locations(_inc(spark, root, cfg), cfg)
