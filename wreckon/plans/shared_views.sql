@@ -8,7 +8,7 @@ event_code_rows AS (
       SELECT regexp_extract_all(
                regexp_extract(html, '(?is)<table(?:\s[^>]*)?>(.*?)</table>', 1),
                '(?is)<tr(?:\s[^>]*)?>(.*?)</tr>', 1) AS rws
-      FROM (SELECT arg_max(html, fetched_at) AS html FROM code_pages WHERE contains(html, '<table'))
+      FROM (SELECT arg_max(html, {'f': fetched_at, 'p': page_id}) AS html FROM code_pages WHERE contains(html, '<table'))
       WHERE html IS NOT NULL
     )
   ) r

@@ -29,9 +29,10 @@ def html_table_extract(pages: DataFrame, html_col: str = "html", skip_rows: int
 
 
 def latest_page_with_table(code_pages: DataFrame) -> DataFrame:
-    """The one stored page with the greatest ``fetched_at`` among pages holding a table."""
+    """The one stored page with the greatest ``fetched_at`` among pages holding a table
+    (the greatest ``page_id`` among pages fetched at the same time)."""
     return code_pages.where(F.col("html").contains("<table")).agg(
-        F.max_by("html", "fetched_at").alias("html")
+        F.max_by("html", F.struct("fetched_at", "page_id")).alias("html")
     ).where(F.col("html").isNotNull())
 
 
