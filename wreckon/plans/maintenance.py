@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.plans.prepare import enrich, prepare_from, prepare_incidents, split_latest
-from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, VERSION_COLUMNS
+from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder
 from wreckon.sources.code_pages import event_code_table
 from wreckon.sources.holidays import holiday_calendar
@@ -79,9 +79,7 @@ def merge_deliveries(
 
 
 def stored_schema() -> T.StructType:
-    return T.StructType(
-        [*INCIDENT_SCHEMA.fields, T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("source_file", T.StringType())]
-    )
+    return STORED_SCHEMA
 
 
 def delta_schema() -> T.StructType:

@@ -1,9 +1,10 @@
 """Preparation: the landed feed of one state (or all) into the enriched incident table.
 
 Plan shape: one scan of the feed with the state filter pushed into Parquet, one shuffle
-by ``id`` to keep each id's latest delivery (Spark applies the row-number limit per
-partition before the shuffle), then three size-checked broadcast joins against small
-dimensions. The fact table is never shuffled for the enrichment.
+by ``(state, id)`` to keep each id's latest delivery (Spark applies the row-number limit
+per partition before the shuffle, so a much re-delivered id cannot pile up in one task),
+then three size-checked broadcast joins against small dimensions. The fact table is
+never shuffled for the enrichment.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import day_type, is_weekend, parse_local_time, weekday_name
 from wreckon.operators.joins import small_side
-from wreckon.schemas import INCIDENT_COLUMNS, VERSION_COLUMNS
+from wreckon.schemas import INCIDENT_COLUMNS, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import checkpoint_root, fresh_folder
 from wreckon.sources.code_pages import code_lookup, event_code_table
 from wreckon.sources.holidays import holiday_calendar
@@ -171,10 +172,8 @@ def write_incidents(incidents: DataFrame, path: str, mode: str = "errorifexists"
 
 
 def read_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored incident table back in its column order."""
-    df = spark.read.parquet(path)
-    extra = [c for c in df.columns if c not in INCIDENT_COLUMNS]
-    return df.select(*INCIDENT_COLUMNS, *extra).withColumn("year", F.col("year").cast("int"))
+    """Read a table written by :func:`run_preparation` with its declared schema."""
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.fieldNames())
 
 
 def run_preparation(

@@ -96,6 +96,11 @@ INCIDENT_SCHEMA = T.StructType(
 # Delivery version carried beside a stored incident so that later deliveries win a merge.
 VERSION_COLUMNS = ["ingested_at", "source_file"]
 
+# The stored incident table: incident columns plus the delivery version.
+STORED_SCHEMA = T.StructType(
+    [*INCIDENT_SCHEMA.fields, T.StructField("ingested_at", T.TimestampNTZType()), T.StructField("source_file", _S)]
+)
+
 _L, _TS = T.LongType(), T.TimestampNTZType()
 
 
