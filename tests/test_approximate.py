@@ -70,3 +70,24 @@ def test_severity_model_held_out_quality(spark, sf001):
     assert auc >= 0.60
     assert abs(row.p - row.s) <= 0.03
     assert 0.0 <= row[2] <= row[3] <= 1.0
+
+
+def test_distinct_locations_in_the_estimating_range(spark):
+    # Made-up incidents: county "Wide" has 40,000 distinct points (beyond the sketch's
+    # exact range), county "Narrow" repeats 50 points 2,000 times each.
+    wide = spark.range(40_000).select(
+        F.lit("Wide").alias("county"), (F.col("id") % 200 / 1000.0 - 120.0).alias("start_lng"),
+        (F.floor(F.col("id") / 200) / 1000.0 + 36.0).alias("start_lat"),
+    )
+    narrow = spark.range(100_000).select(
+        F.lit("Narrow").alias("county"), (F.col("id") % 50 / 1000.0 - 121.0).alias("start_lng"),
+        F.lit(37.0).alias("start_lat"),
+    )
+    inc = wide.unionByName(narrow).select(
+        F.lit("CA").alias("state"), "county", "start_lng", "start_lat", F.lit(2018).alias("year")
+    )
+    got = {(r.county, r.period): (r.n, r.locations) for r in conditions.approx_distinct_locations(inc).collect()}
+    assert got[("Narrow", "2018")] == (100_000, 50) and got[("Narrow", "2016-2019")] == (100_000, 50)
+    n, est = got[("Wide", "2016-2019")]
+    assert n == 40_000 and abs(est - 40_000) <= 0.05 * 40_000
+    assert ("Wide", "2017") not in got
