@@ -91,3 +91,24 @@ def test_distinct_locations_in_the_estimating_range(spark):
     n, est = got[("Wide", "2016-2019")]
     assert n == 40_000 and abs(est - 40_000) <= 0.05 * 40_000
     assert ("Wide", "2017") not in got
+
+
+def test_top_streets_beyond_the_tracked_items(spark):
+    # Made-up incidents on 10,000 streets of one county: street i gets about
+    # 20000 / (i + 1) incidents, plus a long flat tail, so the sketch must evict.
+    heads = spark.range(200).select(F.col("id").alias("s"), (F.lit(20_000) / (F.col("id") + 1)).cast("int").alias("k"))
+    tail = spark.range(200, 10_000).select(F.col("id").alias("s"), F.lit(3).alias("k"))
+    streets = heads.unionByName(tail)
+    rows = streets.select(F.concat(F.lit("Road "), F.col("s").cast("string")).alias("street"), F.explode(F.sequence(F.lit(1), F.col("k"))).alias("_"))
+    inc = rows.select(F.lit("CA").alias("state"), F.lit("Big").alias("county"), "street", F.lit(2017).alias("year"))
+    exact = {r.street: r["count"] for r in inc.groupBy("street").count().collect()}
+    total = sum(exact.values())
+    ranked = sorted(exact.values(), reverse=True)
+    c_k = ranked[9]
+    got = conditions.approx_top_streets(inc, DEFAULT, DEFAULT.all_years_label, 10).collect()
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    for r in got:
+        assert abs(r.n - exact[r.street]) <= 0.01 * total
+        assert exact[r.street] >= c_k - 0.02 * total
+    listed = {r.street for r in got}
+    assert all(s in listed for s, c in exact.items() if c > c_k + 0.02 * total)
