@@ -84,3 +84,41 @@ def test_hotspots_are_adjacent_components(inc):
             for dy in (-1, 0, 1):
                 other = index.get((county, x + dx, y + dy))
                 assert other is None or other == spot
+
+
+def test_cell_components_match_union_find_on_a_long_chain(spark):
+    # Made-up cells: a 400-cell zig-zag chain (diameter 400), a diagonal pair, a lone
+    # cell, and the same chain shape in a second county offset so it never touches.
+    chain = []
+    for i in range(400):
+        row, col = divmod(i, 40)
+        chain.append((row * 2, col if row % 2 == 0 else 39 - col))
+    chain += [(2 * r + 1, 39 if r % 2 == 0 else 0) for r in range(9)]
+    cells = [("A", x, y) for x, y in chain] + [("A", 100, 100), ("A", 101, 101), ("A", 200, 0)]
+    cells += [("B", x + 500, y) for x, y in chain]
+    df = spark.createDataFrame(cells, "county string, cell_x long, cell_y long")
+    got = {(r.county, r.cell_x, r.cell_y): (r.spot_x, r.spot_y) for r in spatial.cell_components(df).collect()}
+
+    parent = {c: c for c in cells}
+
+    def find(c):
+        while parent[c] != c:
+            parent[c] = parent[parent[c]]
+            c = parent[c]
+        return c
+
+    index = set(cells)
+    for county, x, y in cells:
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                other = (county, x + dx, y + dy)
+                if other in index:
+                    a, b = find((county, x, y)), find(other)
+                    if a != b:
+                        parent[max(a, b)] = min(a, b)
+    members = {}
+    for c in cells:
+        members.setdefault(find(c), []).append(c)
+    want = {c: min((m[1], m[2]) for m in group) for group in members.values() for c in group}
+    assert got == want
+    assert len({v for k, v in got.items() if k[0] == "A"}) == 3
