@@ -7,8 +7,9 @@ shingles fills all components in the first few steps, where the work stops.
 
 Equal shingle sets are collapsed first. Documents that agree in a whole band of their
 signatures are candidates. In each band bucket all members are compared with its smallest
-id, and groups are joined up; afterwards only members that are still in different groups
-need comparing, so a bucket of many copies costs one comparison each, not one per pair.
+id, and groups are joined up. Members that are still in different groups afterwards are
+compared only if their rarest shingles leave room for enough common ones, an exact filter.
+So a bucket of many copies costs about one comparison each, not one per pair.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from wreckon.llm.graph import connected_components
 from wreckon.llm.store import read_table, stored
@@ -102,24 +103,23 @@ def _digest(shingles: np.ndarray) -> bytes:
     return xxh3_128_digest(shingles.tobytes())
 
 
-@F.pandas_udf(BinaryType())
-def _packed_set(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_set(t).tobytes() for t in texts], dtype=object)
+@F.pandas_udf(ArrayType(LongType()))
+def _shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingle_set(t).view(np.int64) for t in texts], dtype=object)
 
 
 @F.pandas_udf(LongType())
 def _common(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([
-        len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(a, b)
-    ], dtype="int64")
+    return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.length("sa") / 8).alias("na"), (F.length("sb") / 8).alias("nb"), _common("sa", "sb").alias("n"))
-    return both.where(F.col("n") * 100 >= PERCENT * (F.col("na") + F.col("nb") - F.col("n"))).select("a", "b")
+    both = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", (F.size("sa") + F.size("sb")).alias("sizes"), _common("sa", "sb").alias("n"))
+    return both.where(100 * F.col("n") >= PERCENT * (F.col("sizes") - F.col("n"))).select("a", "b")
 
 
 def _size_fits(a: str, b: str):
@@ -145,7 +145,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     tried = stored(buckets.where(F.col("doc_id") != F.col("hub")).where(_size_fits("n", "hub_n")).select(
         F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     needed = stored(buckets.select("doc_id").distinct(), "candidates")
-    sets = stored(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long"), _packed_set("text").alias("shingles")), "shingles")
+    sets = stored(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long"), _shingles("text").alias("shingles")), "shingles")
     links = stored(_confirmed(tried, sets), "links")
     links = links.union(_links_between_groups(buckets, tried, connected_components(links), sets))
 
@@ -157,14 +157,27 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between candidates that the first comparisons left in different groups."""
+    """Links between candidates that the first comparisons left in different groups.
+
+    Shingles are put in one order for all texts, the rarest first. If the first shingle that
+    two texts share is the p-th of one and the q-th of the other, they can't have more in
+    common than what follows it in either, and only pairs for which that is enough are made.
+    """
     grouped = buckets.join(groups, buckets["doc_id"] == groups["node"], "left").select(
         "band", "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("own")
     )
     mixed = grouped.groupBy("band", "key").agg(F.min("own").alias("main"), F.max("own").alias("other")).where("main < other")
-    grouped = stored(grouped.join(mixed.drop("other"), ["band", "key"]), "mixed-buckets")
-    stray = grouped.where("own <> main").select("band", "key", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("own").alias("ob"))
-    pairs = grouped.join(stray, ["band", "key"]).where("own < ob").where(_size_fits("n", "nb"))
+    open_ = grouped.join(mixed.drop("other"), ["band", "key"]).groupBy("doc_id").agg(
+        F.first("n").alias("n"), F.first("own").alias("own"), F.max(F.col("own") != F.col("main")).alias("stray"))
+    parts = stored(open_.join(sets, "doc_id").select("doc_id", "n", "own", "stray", F.explode("shingles").alias("shingle")), "open-shingles")
+    common = parts.groupBy("shingle").count().where("count > 1").withColumnRenamed("shingle", "s")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
+    ranked = parts.join(common, F.col("shingle") == F.col("s"), "left").withColumn("left", F.col("n") - rank + 1)
+    # Shingles that no other text has take their rank but can't be shared.
+    ranked = stored(ranked.where("s is not null").where(100 * F.col("left") >= PERCENT * F.col("n")).drop("s", "count"), "rare-shingles")
+    stray = ranked.where("stray").select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("own").alias("ob"), F.col("left").alias("lb"))
+    enough = (100 + PERCENT) * F.least("left", "lb") >= PERCENT * (F.col("n") + F.col("nb"))
+    pairs = ranked.join(stray, "shingle").where((F.col("own") != F.col("ob")) & enough)
     pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
     return _confirmed(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets)
 
