@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,8 @@ WINDOW = 4096
 END_ID = 2
 # Windows packed at once: more waste less padding, at more memory and time per task.
 WINDOWS_AT_ONCE = 128
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 700_000
+ENDINGS = ".,!?;:*&%$#"
 
 
 def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
@@ -81,29 +83,45 @@ class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers, with known words remembered.
 
     Words are encoded once and looked up afterwards, which is several times faster than
-    encoding whole texts. It needs a tokenizer whose tokens never reach across white space,
-    and which drops it; any other one is refused.
+    encoding whole texts; punctuation that ends a word is looked up apart from it. This needs
+    a tokenizer that drops white space and never joins tokens across it, or across a letter
+    and a punctuation mark. Any other one is refused.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
-        apart = self._encode([b"one", b"two."])
-        if self._encode([b"one \n two."]) != [b"".join(apart)]:
-            raise ValueError(f"{tokenizer_file}: its tokens depend on white space")
-
-    def _encode(self, items: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in items], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        self.older: dict[bytes, bytes] = {}
+        whole, *apart = self._encode(["one \n two.,", "one", "two", ".,"])
+        if whole != b"".join(apart):
+            raise ValueError(f"{tokenizer_file}: its tokens reach across words")
+
+    def _encode(self, items: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(items, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, new: set[bytes]) -> None:
+        if len(self.known) > REMEMBERED_WORDS:  # words not met again by the next time are forgotten
+            self.known, self.older = {}, self.known
+        parts, missing = {}, set()
+        for word in new:
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
+            text = word.decode()
+            stem = text.rstrip(ENDINGS)
+            parts[word] = (stem, text[len(stem) :]) if stem[-1:].lower()[-1:].isalnum() else (text, "")
+            missing.update(p for p in parts[word] if p and p.encode() not in self.known)
+        order = list(missing)
+        self.known.update(zip((p.encode() for p in order), self._encode(order)))
+        for word, (stem, ending) in parts.items():
+            self.known[word] = self.known[stem.encode()] + (self.known[ending.encode()] if ending else b"")
 
     def __call__(self, text: str | None) -> bytes:
         items = words(text)
-        new = list({w for w in items if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list(set(items))
-        self.known.update(zip(new, self._encode(new)))
+        if new := set(items).difference(self.known):
+            self._learn(new if len(self.known) <= REMEMBERED_WORDS else set(items))
         return b"".join(map(self.known.__getitem__, items))
 
 
