@@ -84,7 +84,7 @@ def test_repeated_passages_are_cut_from_later_texts(spark):
     out = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(frame(spark, texts)).collect()}
     assert out[0] == texts[0] and out[2] == texts[2]
     assert out[1] == "new\nmore"
-    assert out[3] == "\n".join([line[4]] * 3)
+    assert out[3] == line[4]
 
 
 def test_near_copies_match_brute_force(spark):

@@ -29,7 +29,7 @@ WINDOW = 4096
 END_ID = 2
 # Windows packed at once: more waste less padding, at more memory and time per task.
 WINDOWS_AT_ONCE = 128
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 300_000
 ENDINGS = ".,!?;:*&%$#"
 
 

@@ -124,8 +124,8 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents without the passages that occur earlier, other columns as they were.
 
-    Earlier is a smaller ``doc_id``, or a line further up in the same text. A later copy of a
-    whole document is left with an empty text. Null and empty texts, and texts in which
+    Earlier is a smaller ``doc_id``, or a line further up in the same text, so a line repeated
+    over and over is left once. A later copy of a whole document is left with an empty text. Null and empty texts, and texts in which
     nothing repeats, stay as they are. Rows that repeat both id and text count as one
     document and are kept or cut alike.
     """
