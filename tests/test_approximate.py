@@ -112,3 +112,13 @@ def test_top_streets_beyond_the_tracked_items(spark):
         assert exact[r.street] >= c_k - 0.02 * total
     listed = {r.street for r in got}
     assert all(s in listed for s, c in exact.items() if c > c_k + 0.02 * total)
+
+
+def test_every_county_lists_streets_even_if_all_are_equally_busy(spark):
+    # Made-up incidents: 10,000 streets with three each, and a county with two streets.
+    flat = spark.range(30_000).select(F.lit("Flat").alias("county"), F.concat(F.lit("Road "), (F.col("id") % 10_000).cast("string")).alias("street"))
+    few = spark.createDataFrame([("Few", "A"), ("Few", "A"), ("Few", "B")], "county string, street string")
+    inc = flat.union(few).select(F.lit("CA").alias("state"), "county", "street", F.lit(2017).alias("year"))
+    got = conditions.approx_top_streets(inc, DEFAULT, DEFAULT.all_years_label, 10, max_items_tracked=64).collect()
+    assert sorted(r["rank"] for r in got if r["county"] == "Flat") == list(range(1, 11))
+    assert [(r["street"], r["n"]) for r in sorted(got, key=lambda r: r["rank"]) if r["county"] == "Few"] == [("A", 2), ("B", 1)]

@@ -26,7 +26,7 @@ def test_upsert_is_idempotent_and_leaves_other_ids(spark, sf001):
     before, after = raw.where(F.col("ingested_at") < cut), raw.where(F.col("ingested_at") >= cut)
     root = tempfile.mkdtemp(prefix="upsert-test-")
     initial = prepare_incidents(before, t.code_pages, t.holiday_dates, t.weather_classes, "CA", VERSION_COLUMNS)
-    M.write_base(initial, root, 0)
+    M.write_base(M.delivery_rows(before, t, "CA"), root, 0)
     M.upsert_batch(spark, root, after, t, 1, "CA")
     once = _rows(M.read_stored_incidents(spark, root))
     assert once == _rows(prepare_from(t, "CA"))
@@ -67,15 +67,46 @@ def test_csv_round_trip_with_awkward_text(spark):
     assert _rows(M.read_incidents_csv(spark, out)) == _rows(df)
 
 
-def test_one_shot_merge_equals_preparing_everything(spark, odd):
+def test_upsert_equals_preparing_everything(spark, odd):
     t = Tables(spark, odd)
     raw = t.accidents_raw
     cut = datetime(2018, 3, 1)
-    before = prepare_incidents(
-        raw.where(F.col("ingested_at") < cut), t.code_pages, t.holiday_dates, t.weather_classes, "CA", VERSION_COLUMNS
-    )
-    merged = M.merge_deliveries(
-        before.select(*M.STORED_COLUMNS), raw.where(F.col("ingested_at") >= cut),
-        t.code_pages, t.holiday_dates, t.weather_classes, "CA",
-    )
+    root = tempfile.mkdtemp(prefix="upsert-test-")
+    M.write_base(M.delivery_rows(raw.where(F.col("ingested_at") < cut), t, "CA"), root)
+    M.upsert_batch(spark, root, raw.where(F.col("ingested_at") >= cut), t, 1, "CA")
+    merged = M.read_stored_incidents(spark, root)
     assert _rows(merged) == _rows(prepare_from(t, "CA"))
+
+
+def _delivery(raw, id_, **values):
+    """A made-up delivery with the columns of the feed."""
+    given = {
+        "id": id_, "state": "CA", "severity": 2, "start_time": "2017-03-01 08:00:00", "county": "Aldmont",
+        "source_file": "landing/a.csv", "ingested_at": datetime(2017, 3, 2), **values,
+    }
+    return tuple(given.get(c) for c in raw.columns)
+
+
+def test_tied_deliveries_keep_the_first_and_changes_agree(spark, odd):
+    t, root = Tables(spark, odd), tempfile.mkdtemp(prefix="tie-test-")
+    batch = lambda **v: spark.createDataFrame([_delivery(t.accidents_raw, "A-1", **v)], t.accidents_raw.schema)
+    M.upsert_batch(spark, root, batch(county="First"), t, 1)
+    counts = {"First": 1}
+    for version, values in ((2, {"county": "Tied"}), (3, {"county": "Corrected", "ingested_at": datetime(2017, 3, 3)})):
+        for rows, step in zip(M.upsert_batch(spark, root, batch(**values), t, version), (-1, 1)):
+            for r in rows.collect():
+                counts[r["county"]] = counts.get(r["county"], 0) + step
+        stored = [r["county"] for r in M.read_stored_incidents(spark, root).collect()]
+        assert [c for c, n in counts.items() if n] == stored
+    assert stored == ["Corrected"]
+
+
+def test_a_removed_id_stays_away_after_compaction(spark, odd):
+    t, root = Tables(spark, odd), tempfile.mkdtemp(prefix="compact-test-")
+    batch = lambda **v: spark.createDataFrame([_delivery(t.accidents_raw, "A-1", **v)], t.accidents_raw.schema)
+    M.upsert_batch(spark, root, batch(), t, 1)
+    M.upsert_batch(spark, root, batch(severity=9, ingested_at=datetime(2017, 3, 3)), t, 2)
+    assert M.read_stored_incidents(spark, root).count() == 0
+    M.compact_incidents(spark, root)
+    M.upsert_batch(spark, root, batch(), t, 3)
+    assert M.read_stored_incidents(spark, root).count() == 0

@@ -39,8 +39,8 @@ def test_marker_clusters_conserve_points_at_every_zoom(inc):
     per_zoom = {r.zoom: r.n for r in mc.groupBy("zoom").agg(F.sum("n").alias("n")).collect()}
     assert per_zoom == {z: total for z in range(19)}
     z10 = spatial.severity_clusters(inc, DEFAULT, DEFAULT.all_years_label, 10)
-    want = {(r.severity, r.cell_x, r.cell_y): r.n for r in z10.groupBy("severity", "cell_x", "cell_y").agg(F.sum("n").alias("n")).collect()}
-    got = {(r.severity, r.cell_x, r.cell_y): r.n for r in mc.where(F.col("zoom") == 10).collect()}
+    want = {(r.county, r.severity, r.cell_x, r.cell_y): r.n for r in z10.collect()}
+    got = {(r.county, r.severity, r.cell_x, r.cell_y): r.n for r in mc.where(F.col("zoom") == 10).collect()}
     assert got == want
 
 

@@ -22,7 +22,7 @@ def parse_local_time(text: Column) -> Column:
     s = F.substring(text, 1, 19)
 
     def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
+        return F.substring(s, pos, n).try_cast("int")
 
     sec = part(18, 2)
     ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec)

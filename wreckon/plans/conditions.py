@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.labels import percent_label
-from wreckon.operators.joins import small_side
 from wreckon.operators.relational import count_by, pivot_years, share_within, slice_incidents, unpivot_flags
 from wreckon.plans.prepare import prepare_from, weather_lookup
 from wreckon.schemas import REPORT_FEATURES
@@ -123,7 +122,7 @@ def weather_condition_classes(incidents: DataFrame, weather_classes: DataFrame,
     """Every stored weather condition of the state's incidents with its class and count;
     unmapped conditions show a NULL class."""
     counts = count_by(incidents.where(F.col("state") == cfg.state), ["weather_condition"])
-    lookup = small_side(weather_lookup(weather_classes))
+    lookup = weather_lookup(weather_classes)
     return counts.join(lookup, "weather_condition", "left").select("weather_condition", "weather_type", "n")
 
 
@@ -164,18 +163,24 @@ def approx_top_streets(
 ) -> DataFrame:
     """Busiest streets per county from one pass of mergeable frequent-item sketches.
 
-    ``approx_top_k`` keeps a bounded item map per county and task, merged across tasks;
-    its count error is at most about ``3.5 / max_items_tracked`` of the county's rows.
+    ``approx_top_k`` keeps a bounded item map per county, hash bucket of the street and
+    task, merged across tasks; its count error is at most about ``3.5 / max_items_tracked``
+    of the rows. A sketch leaves out streets that it can't tell from rare ones, so each
+    bucket also names one street, counted once: a county of equally busy streets still
+    lists ``k`` of them.
     """
     street = street_name(F.col("street"))
     scoped = _scoped(incidents, cfg, period).select("county", street.alias("street")).where(
         F.col("street").isNotNull() & (F.col("street") != "")
     )
-    tops = scoped.groupBy("county").agg(
-        F.expr(f"approx_top_k(street, {4 * k}, {max_items_tracked})").alias("_top")
+    bucket = F.pmod(F.xxhash64("street"), F.lit(max(64, 4 * k)))
+    tops = scoped.groupBy("county", bucket.alias("_bucket")).agg(
+        F.expr(f"approx_top_k(street, {k}, {max_items_tracked})").alias("_top"), F.min("street").alias("_any")
     )
-    items = tops.select("county", F.explode("_top").alias("_i")).select(
-        "county", F.col("_i.item").alias("street"), F.col("_i.count").cast("bigint").alias("n")
+    listed = F.transform("_top", lambda i: F.struct(i["item"].alias("street"), i["count"].cast("bigint").alias("n")))
+    one = F.array(F.struct(F.col("_any").alias("street"), F.lit(1).cast("bigint").alias("n")))
+    items = tops.select("county", F.explode(F.concat(listed, one)).alias("_i")).groupBy("county", "_i.street").agg(
+        F.max("_i.n").alias("n")
     )
     w = Window.partitionBy("county").orderBy(F.col("n").desc(), F.col("street"))
     ranked = items.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.numeric import parse_grouped_number, round_significant
-from wreckon.operators.joins import small_side
 from wreckon.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -55,7 +54,7 @@ def vehicle_counts_clean(vehicle_counts: DataFrame, population: DataFrame) -> Da
     """
     pairs = _vehicle_pairs(vehicle_counts, population)
     bad = pairs.where(F.col("_problem").isNotNull()).select("state").distinct()
-    good = pairs.join(small_side(bad), "state", "left_anti")
+    good = pairs.join(bad, "state", "left_anti")
     return good.select(
         "state", "county", *[parse_grouped_number(F.col(m)).alias(m) for m in VEHICLE_MEASURES]
     )
@@ -79,9 +78,7 @@ def county_demographics(population: DataFrame, vehicles_clean: DataFrame, state:
         F.sum(F.when(F.col("agegrp").between(14, 18), F.col("tot_pop"))).alias("elderly"),
         F.sum(F.when(F.col("agegrp").between(1, 3), F.col("tot_pop"))).alias("children"),
     ).where(F.col("_has_total") == 1)
-    veh = small_side(
-        vehicles_clean.where(F.col("state") == state).select("county", F.col("total").alias("vehicles"))
-    )
+    veh = vehicles_clean.where(F.col("state") == state).select("county", F.col("total").alias("vehicles"))
     out = agg.join(veh, "county", "left")
 
     def frac(c: str):

@@ -1,9 +1,7 @@
 """Keeping the stored incident table current: merging newly landed deliveries by id, and
 writing the CSV hand-off file.
 
-``merge_deliveries`` is the merge as one DataFrame (for a table rewritten in full);
-``upsert_batch`` applies a batch to the stored, merge-on-read table, whose cost grows
-with the batch rather than the table.
+``upsert_batch`` applies a batch to the stored, merge-on-read table.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wreckon.config import DEFAULT, ReportConfig
-from wreckon.plans.prepare import enrich, prepare_from, prepare_incidents, split_latest
+from wreckon.plans.prepare import enrich, prepare_from, split_latest
 from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder
 from wreckon.sources.code_pages import event_code_table
@@ -26,58 +24,6 @@ from wreckon.sources.tables import Tables
 STORED_COLUMNS = [*INCIDENT_COLUMNS, *VERSION_COLUMNS]
 
 
-def _version(df: DataFrame) -> F.Column:
-    return F.struct(*[df[c] for c in VERSION_COLUMNS])
-
-
-def merge_changes(
-    existing: DataFrame,
-    batch: DataFrame,
-    code_pages: DataFrame,
-    holiday_dates: DataFrame,
-    weather_classes: DataFrame,
-    state: str | None = DEFAULT.state,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(kept, removed, added)`` stored rows when a batch of raw deliveries is applied by id.
-
-    ``existing`` carries each incident's delivery version (``ingested_at``,
-    ``source_file``). A batch delivery replaces the stored row when it is at least as
-    new; if that delivery is invalid the id is removed. Stored rows of other ids are
-    kept, and merging the same batch twice gives the same table.
-    """
-    latest = split_latest(batch, state)
-    batch_ver = latest.select("state", "id", _version(latest).alias("_bver"))
-    stored_ver = existing.select("state", "id", _version(existing).alias("_sver"))
-    stored = existing.join(batch_ver, ["state", "id"], "left")
-    newer = F.col("_bver").isNotNull() & (F.col("_bver") >= F.struct(*[F.col(c) for c in VERSION_COLUMNS]))
-    kept = stored.where(~newer)
-    removed = stored.where(newer)
-    winners = latest.join(stored_ver, ["state", "id"], "left").where(
-        F.col("_sver").isNull() | (F.struct(*[F.col(c) for c in VERSION_COLUMNS]) >= F.col("_sver"))
-    )
-    fresh = enrich(
-        winners.where(F.col("_reason").isNull()),
-        event_code_table(code_pages),
-        holiday_calendar(holiday_dates),
-        weather_classes,
-        VERSION_COLUMNS,
-    )
-    return kept.select(*STORED_COLUMNS), removed.select(*STORED_COLUMNS), fresh.select(*STORED_COLUMNS)
-
-
-def merge_deliveries(
-    existing: DataFrame,
-    batch: DataFrame,
-    code_pages: DataFrame,
-    holiday_dates: DataFrame,
-    weather_classes: DataFrame,
-    state: str | None = DEFAULT.state,
-) -> DataFrame:
-    """The stored incident table after applying a batch of raw deliveries by id."""
-    kept, _, added = merge_changes(existing, batch, code_pages, holiday_dates, weather_classes, state)
-    return kept.unionByName(added)
-
-
 def stored_schema() -> T.StructType:
     return STORED_SCHEMA
 
@@ -110,20 +56,15 @@ def delivery_rows(
     batch: DataFrame, tables: Tables, state: str | None = DEFAULT.state
 ) -> DataFrame:
     """A batch's latest delivery per ``(state, id)`` as stored rows with ``_valid``."""
-    latest = split_latest(batch, state)
-    valid = enrich(
-        latest.where(F.col("_reason").isNull()),
+    rows = enrich(
+        split_latest(batch, state),
         event_code_table(tables.code_pages),
         holiday_calendar(tables.holiday_dates),
         tables.weather_classes,
-        VERSION_COLUMNS,
-    ).select(*STORED_COLUMNS, F.lit(True).alias("_valid"))
-    keep = {"state", "id", *VERSION_COLUMNS}
-    marker = latest.where(F.col("_reason").isNotNull()).select(
-        *[F.col(f.name) if f.name in keep else F.lit(None).cast(f.dataType).alias(f.name) for f in stored_schema().fields],
-        F.lit(False).alias("_valid"),
-    )
-    return valid.unionByName(marker)
+        [*VERSION_COLUMNS, "_reason"],
+    ).withColumn("_valid", F.col("_reason").isNull())
+    keys = {"state", "id", *VERSION_COLUMNS}
+    return rows.select(*[c if c in keys else F.when(F.col("_valid"), F.col(c)).alias(c) for c in STORED_COLUMNS], "_valid")
 
 
 def table_layers(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame | None:
@@ -133,8 +74,8 @@ def table_layers(spark: SparkSession, root: str, as_of: int | None = None) -> Da
     base_v = bases[-1] if bases else None
     parts = []
     if base_v is not None:
-        base = read_version(spark, _base_root(root), base_v, stored_schema())
-        parts.append(base.select(*STORED_COLUMNS, F.lit(True).alias("_valid"), F.lit(base_v).cast("long").alias("_layer")))
+        base = read_version(spark, _base_root(root), base_v, delta_schema())
+        parts.append(base.select(*STORED_COLUMNS, "_valid", F.lit(base_v).cast("long").alias("_layer")))
     deltas = [
         v for v in committed_versions(spark, _delta_root(root))
         if (base_v is None or v > base_v) and (as_of is None or v <= as_of)
@@ -147,9 +88,10 @@ def table_layers(spark: SparkSession, root: str, as_of: int | None = None) -> Da
 
 
 def latest_state(layers: DataFrame) -> DataFrame:
-    """Latest delivery per ``(state, id)`` across layers, valid or not."""
+    """Latest delivery per ``(state, id)`` across layers, valid or not. Of equally late ones
+    the first applied stays, as :func:`upsert_batch` tells the count tables."""
     w = Window.partitionBy("state", "id").orderBy(
-        F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), F.col("_layer").desc()
+        F.col("ingested_at").desc_nulls_last(), F.col("source_file").desc_nulls_last(), F.col("_layer")
     )
     return layers.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -196,19 +138,20 @@ def upsert_batch(
 
 
 def compact_incidents(spark: SparkSession, table_root: str) -> int | None:
-    """Write the current table as a new base at the newest delta version; later reads
-    start from it. Returns that version (None when there is nothing to compact)."""
+    """Write each id's latest delivery as a new base at the newest delta version; later reads
+    start from it. Invalid ones stay as markers, so that an older delivery applied again
+    can't bring a removed id back. Returns that version (None when there is nothing to compact)."""
     versions = committed_versions(spark, _delta_root(table_root))
     if not versions:
         return None
-    current = current_incidents(spark, table_root, versions[-1])
-    write_version(current, _base_root(table_root), versions[-1], ["year"])
+    current = latest_state(table_layers(spark, table_root, versions[-1]))
+    write_version(current.select(*STORED_COLUMNS, "_valid"), _base_root(table_root), versions[-1], ["year"])
     return versions[-1]
 
 
-def write_base(incidents: DataFrame, table_root: str, version: int = 0) -> str:
-    """Store an initial snapshot (incident columns plus delivery versions) as a base."""
-    return write_version(incidents.select(*STORED_COLUMNS), _base_root(table_root), version, ["year"])
+def write_base(deliveries: DataFrame, table_root: str, version: int = 0) -> str:
+    """Store the rows of :func:`delivery_rows` as the first base."""
+    return write_version(deliveries.select(*STORED_COLUMNS, "_valid"), _base_root(table_root), version, ["year"])
 
 
 def read_stored_incidents(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -262,8 +205,7 @@ def upsert_accidents_job(
     table_root = fresh_folder(spark, "incident-table")
     before = t.accidents_raw.where(F.col("ingested_at") < F.lit(cutoff))
     after = t.accidents_raw.where(F.col("ingested_at") >= F.lit(cutoff))
-    initial = prepare_incidents(before, t.code_pages, t.holiday_dates, t.weather_classes, cfg.state, VERSION_COLUMNS)
-    write_base(initial, table_root, 0)
+    write_base(delivery_rows(before, t, cfg.state), table_root, 0)
     upsert_batch(spark, table_root, after, t, 1, cfg.state)
     return read_stored_incidents(spark, table_root).select(*INCIDENT_COLUMNS)
 

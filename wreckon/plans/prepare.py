@@ -3,7 +3,7 @@
 Plan shape: one scan of the feed with the state filter pushed into Parquet, one shuffle
 by ``(state, id)`` to keep each id's latest delivery (Spark applies the row-number limit
 per partition before the shuffle, so a much re-delivered id cannot pile up in one task),
-then three size-checked broadcast joins against small dimensions. The fact table is
+then three broadcast joins against small dimensions. The fact table is
 never shuffled for the enrichment.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import day_type, is_weekend, parse_local_time, weekday_name
-from wreckon.operators.joins import small_side
 from wreckon.schemas import INCIDENT_COLUMNS, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import checkpoint_root, fresh_folder
 from wreckon.sources.code_pages import code_lookup, event_code_table
@@ -72,14 +71,14 @@ def weather_lookup(weather_classes: DataFrame) -> DataFrame:
 def event_code_lookup(df: DataFrame, codes: DataFrame) -> DataFrame:
     """Attach ``event_description`` of the code equal to the decimal ``tmc``; rows with
     no or an unknown code keep a NULL description. Never multiplies rows."""
-    lookup = small_side(code_lookup(codes))
+    lookup = code_lookup(codes)
     return df.join(lookup, df["tmc"] == lookup["_code"], "left").drop("_code")
 
 
 def holiday_flag(df: DataFrame, holidays: DataFrame, date_col: str = "date") -> DataFrame:
     """``is_holiday``: the row's date is listed for its state. ``holidays`` must hold
     distinct ``(state, holiday_date)`` pairs (see ``holiday_calendar``)."""
-    hol = small_side(holidays.select(F.col("state").alias("_h_state"), F.col("holiday_date").alias("_h_date")))
+    hol = holidays.select(F.col("state").alias("_h_state"), F.col("holiday_date").alias("_h_date"))
     on = (F.col("state") == F.col("_h_state")) & (F.col(date_col) == F.col("_h_date"))
     joined = df.join(hol, on, "left")
     return joined.withColumn("is_holiday", F.col("_h_date").isNotNull()).drop("_h_state", "_h_date")
@@ -87,7 +86,7 @@ def holiday_flag(df: DataFrame, holidays: DataFrame, date_col: str = "date") ->
 
 def weather_class(df: DataFrame, weather_classes: DataFrame) -> DataFrame:
     """``weather_type`` of the exactly equal condition; unmapped conditions get NULL."""
-    return df.join(small_side(weather_lookup(weather_classes)), "weather_condition", "left")
+    return df.join(weather_lookup(weather_classes), "weather_condition", "left")
 
 
 def calendar_parts(df: DataFrame, text_col: str = "start_time") -> DataFrame:
@@ -103,7 +102,7 @@ def enrich(
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Add codes, calendar parts, the holiday flag and weather classes to valid
-    deliveries; every join is a size-checked broadcast of a small dimension."""
+    deliveries; every join is with a small dimension."""
     carry = [c for c in (carry or []) if c not in INCIDENT_COLUMNS]
     joined = weather_class(holiday_flag(event_code_lookup(calendar_parts(valid), codes), holidays), weather_classes)
     weekend = is_weekend(F.col("date"))
@@ -211,7 +210,9 @@ def prepare_incidents_job(spark: SparkSession, root: str, cfg: ReportConfig = DE
 
 
 def quarantine_invalid_accidents_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write every failing raw delivery to a quarantine table and return it."""
-    out = fresh_folder(spark, "quarantine")
-    quarantine_invalid_accidents(Tables(spark, root).accidents_raw).write.parquet(out)
-    return spark.read.parquet(out)
+    """Write the incident table of all states, and every failing raw delivery to a
+    quarantine table beside it; return the latter."""
+    out, tables = fresh_folder(spark, "quarantine"), Tables(spark, root)
+    quarantine_invalid_accidents(tables.accidents_raw).write.parquet(f"{out}/quarantine")
+    write_incidents(prepare_from(tables, None), f"{out}/incidents")
+    return spark.read.parquet(f"{out}/quarantine")

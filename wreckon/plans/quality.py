@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.functions.calendar import parse_local_time
-from wreckon.operators.joins import small_side
 from wreckon.plans.demographics import vehicle_counts_clean
 from wreckon.plans.prepare import prepare_from, weather_lookup
 from wreckon.plans.spatial import county_boundaries
@@ -31,6 +30,7 @@ def row_digest(df: DataFrame) -> F.Column:
     the deliveries of one id, so a false match needs two 64-bit collisions within a
     handful of rows."""
     cols = [F.col(c) for c in df.columns]
+    cols.append(F.concat(*[c.isNull().cast("int").cast("string") for c in cols]))  # a hash passes over nulls
     return F.struct(F.xxhash64(*cols).alias("h1"), F.xxhash64(*reversed(cols)).alias("h2"))
 
 
@@ -42,8 +42,8 @@ def raw_quality_report(raw: DataFrame, code_pages: DataFrame, weather_classes: D
     combined per ``(state, id, digest)`` (spreading even a hot id over many tasks), then
     per ``(state, id)`` with map-side partial aggregation, so no id's rows meet in one task.
     """
-    weather = small_side(weather_lookup(weather_classes).select(F.col("weather_condition").alias("_wc"), F.lit(1).alias("_wk")))
-    codes = small_side(code_lookup(event_code_table(code_pages)).select("_code", F.lit(1).alias("_ck")))
+    weather = weather_lookup(weather_classes).select(F.col("weather_condition").alias("_wc"), F.lit(1).alias("_wk"))
+    codes = code_lookup(event_code_table(code_pages)).select("_code", F.lit(1).alias("_ck"))
     sev = F.col("severity")
     flagged = (
         raw.withColumn("_digest", row_digest(raw))
@@ -110,14 +110,10 @@ def county_coverage_check(
     counts = incidents.groupBy("state", "county").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     full = state_full_name(F.col("state"))
     counts = counts.withColumn("_outline_state", full).withColumn("_place_state", F.initcap(full))
-    pop = small_side(population.select("state", F.col("ctyname").alias("county"), F.lit(True).alias("_p")).distinct())
-    veh = small_side(vehicles_clean.select("state", "county", F.lit(True).alias("_v")).distinct())
-    shapes = small_side(
-        boundaries.select(F.col("state_name").alias("_outline_state"), F.lower("county").alias("_lc"), F.lit(True).alias("_o")).distinct()
-    )
-    places = small_side(
-        place_points.select(F.col("state").alias("_place_state"), "county", F.lit(True).alias("_pt")).distinct()
-    )
+    pop = population.select("state", F.col("ctyname").alias("county"), F.lit(True).alias("_p")).distinct()
+    veh = vehicles_clean.select("state", "county", F.lit(True).alias("_v")).distinct()
+    shapes = boundaries.select(F.col("state_name").alias("_outline_state"), F.lower("county").alias("_lc"), F.lit(True).alias("_o")).distinct()
+    places = place_points.select(F.col("state").alias("_place_state"), "county", F.lit(True).alias("_pt")).distinct()
     out = (
         counts.join(pop, ["state", "county"], "left")
         .join(veh, ["state", "county"], "left")

@@ -3,7 +3,7 @@
 The incident table is aggregated once to ``(state, county, year)`` counts with partial
 aggregation before the shuffle; everything after that works on counties x periods rows,
 a few thousand at most, so the joins to the population and vehicle dimensions are
-size-checked broadcasts and the rank windows run on that small result.
+broadcasts and the rank windows run on that small result.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.labels import thousands
 from wreckon.functions.numeric import safe_log10
-from wreckon.operators.joins import small_side
 from wreckon.operators.relational import dense_rank_desc, period_counts, pivot_years, rate_per
 from wreckon.plans.demographics import vehicle_counts_clean
 from wreckon.plans.prepare import prepare_from
@@ -39,8 +38,8 @@ def county_rates_by_state(
     """Dense ``(state, county, period)`` counts with both rates and the resident-rate rank
     within each state and period. Counties are those with an incident in the years."""
     counts = period_counts(incidents, ["state", "county"], cfg)
-    pop = small_side(state_population_half_sum(population))
-    veh = small_side(vehicles_clean.select("state", "county", F.col("total").alias("vehicles")))
+    pop = state_population_half_sum(population)
+    veh = vehicles_clean.select("state", "county", F.col("total").alias("vehicles"))
     joined = counts.join(pop, ["state", "county"], "left").join(veh, ["state", "county"], "left")
     rated = joined.select(
         "state", "county", "period",
@@ -124,9 +123,7 @@ def severe_rates_by_county(
         "severe_n": F.count(F.when(F.col("severity").isin(3, 4), F.lit(1))),
     }
     counts = period_counts(scoped, ["county"], cfg, aggs)
-    pop = small_side(
-        state_population_half_sum(population.where(F.col("state") == cfg.state)).drop("state")
-    )
+    pop = state_population_half_sum(population.where(F.col("state") == cfg.state)).drop("state")
     out = counts.join(pop, "county", "left").select(
         "county", "period",
         F.col("n").cast("bigint").alias("n"),
@@ -144,17 +141,16 @@ def county_vehicle_type_rates(
     incidents: DataFrame, vehicles_clean: DataFrame, cfg: ReportConfig = DEFAULT, period: str | None = None
 ) -> DataFrame:
     """Incidents per 1,000 registered vehicles of each type (autos, trucks, trailers,
-    other) per county with incidents in the period; NULL where the sheet has no count."""
+    other) per county with incidents in the period: four rows per county, with a NULL
+    count and rate where the sheet has none."""
     period = period or cfg.all_years_label
     scoped = incidents.where((F.col("state") == cfg.state) & F.col("year").isin(cfg.years_of(period)))
     counts = scoped.groupBy("county").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    veh = small_side(
-        vehicles_clean.where(F.col("state") == cfg.state).select("county", *VEHICLE_TYPES.values())
-    ).unpivot(["county"], list(VEHICLE_TYPES.values()), "_col", "vehicles")
-    names = F.create_map(*[x for k, v in VEHICLE_TYPES.items() for x in (F.lit(v), F.lit(k))])
-    out = counts.join(veh, "county", "left")
+    veh = vehicles_clean.where(F.col("state") == cfg.state).select("county", *VEHICLE_TYPES.values()).unpivot(["county"], list(VEHICLE_TYPES.values()), "_col", "vehicles")
+    types = F.array(*[F.struct(F.lit(k).alias("vehicle_type"), F.lit(v).alias("_col")) for k, v in VEHICLE_TYPES.items()])
+    out = counts.select("county", "n", F.inline(types)).join(veh, ["county", "_col"], "left")
     return out.select(
-        "county", F.try_element_at(names, F.col("_col")).alias("vehicle_type"), "n",
+        "county", "vehicle_type", "n",
         F.col("vehicles").cast("bigint").alias("vehicles"), rate_per(F.col("n"), F.col("vehicles")).alias("rate"),
     )
 
@@ -199,10 +195,8 @@ def state_period_summary(
     )
     periods = F.explode(F.array(*[F.lit(p) for p in cfg.periods])).alias("period")
     domain = raw_states.select("state").distinct().select("state", periods)
-    pop = small_side(
-        population.where(F.col("agegrp") == 0).groupBy("state").agg(F.sum("tot_pop").alias("population"))
-    )
-    veh = small_side(vehicles_clean.groupBy("state").agg(F.sum("total").alias("vehicles")))
+    pop = population.where(F.col("agegrp") == 0).groupBy("state").agg(F.sum("tot_pop").alias("population"))
+    veh = vehicles_clean.groupBy("state").agg(F.sum("total").alias("vehicles"))
     out = domain.join(per_state, ["state", "period"], "left").join(pop, "state", "left").join(veh, "state", "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select(

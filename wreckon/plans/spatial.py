@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
-from wreckon.operators.joins import small_side
 from wreckon.operators.relational import count_by, slice_incidents
 from wreckon.plans.demographics import vehicle_counts_clean
 from wreckon.plans.prepare import prepare_from
@@ -80,9 +79,7 @@ def extreme_counties(rates: DataFrame, place_points: DataFrame, state_label: str
     both = ranked.select("county", "n", sides.alias("_s")).select(
         "_s.side", F.col("_s.position").cast("int").alias("position"), "county", "n"
     ).where(F.col("position") <= k)
-    points = small_side(
-        place_points.where(F.col("state") == state_label).dropDuplicates(["county", "state"]).select("county", "lng", "lat")
-    )
+    points = place_points.where(F.col("state") == state_label).dropDuplicates(["county", "state"]).select("county", "lng", "lat")
     return both.join(points, "county", "left").select("side", "position", "county", "n", "lng", "lat")
 
 
@@ -125,7 +122,7 @@ def severity_clusters(incidents: DataFrame, cfg: ReportConfig, period: str, zoom
 def severity_marker_clusters(
     incidents: DataFrame, cfg: ReportConfig, period: str, min_zoom: int = 0, max_zoom: int = 18, cell_px: int = 80
 ) -> DataFrame:
-    """Per-severity marker clusters for every zoom level from ``min_zoom`` to ``max_zoom``.
+    """Marker clusters per county and severity for every zoom level from ``min_zoom`` to ``max_zoom``.
 
     Cells of ``cell_px`` pixels nest across zoom levels (a cell at zoom z is the union of
     four cells at z + 1), so the incidents are aggregated once at ``max_zoom`` and every
@@ -135,23 +132,23 @@ def severity_marker_clusters(
     scoped = slice_incidents(incidents, cfg, period)
     x, y = mercator_pixel(F.col("start_lng"), F.col("start_lat"), max_zoom)
     finest = scoped.select(
-        "severity", "start_lng", "start_lat",
+        "county", "severity", "start_lng", "start_lat",
         F.floor(x / cell_px).cast("bigint").alias("_cx"), F.floor(y / cell_px).cast("bigint").alias("_cy"),
-    ).groupBy("severity", "_cx", "_cy").agg(
+    ).groupBy("county", "severity", "_cx", "_cy").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("start_lng").alias("_slng"), F.sum("start_lat").alias("_slat")
     )
     levels = finest.select("*", F.explode(F.sequence(F.lit(min_zoom), F.lit(max_zoom))).alias("zoom"))
     per_level = levels.select(
-        "severity", "zoom",
+        "county", "severity", "zoom",
         F.expr(f"shiftright(_cx, {max_zoom} - zoom)").alias("cell_x"),
         F.expr(f"shiftright(_cy, {max_zoom} - zoom)").alias("cell_y"),
         "_n", "_slng", "_slat",
     )
-    out = per_level.groupBy("severity", "zoom", "cell_x", "cell_y").agg(
+    out = per_level.groupBy("county", "severity", "zoom", "cell_x", "cell_y").agg(
         F.sum("_n").alias("n"), F.sum("_slng").alias("_slng"), F.sum("_slat").alias("_slat")
     )
     return out.select(
-        "severity", F.col("zoom").cast("int").alias("zoom"), "cell_x", "cell_y",
+        "county", "severity", F.col("zoom").cast("int").alias("zoom"), "cell_x", "cell_y",
         F.col("n").cast("bigint").alias("n"),
         (F.col("_slng") / F.col("n")).alias("lng"), (F.col("_slat") / F.col("n")).alias("lat"),
     )
