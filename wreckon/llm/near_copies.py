@@ -30,7 +30,7 @@ from wreckon.llm.text import mix, shingle_set
 # pair with a probability of about 1 in 90,000; at 90 %, of 1 in 70 million.
 PERCENT = 85
 BANDS, ROWS = 24, 6
-SHINGLES_AT_ONCE = 200_000
+SHINGLES_AT_ONCE = 100_000
 
 
 def _uniform(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wreckon.llm.store import read_table
+from wreckon.llm.store import keep_batches_small, read_table
 from wreckon.llm.text import words
 
 WINDOW = 4096
@@ -193,6 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
         out = pd.DataFrame(rows, columns=[part.split()[0] for part in PIECES.split(", ")])
         return out.astype({"doc_id": "Int64"})
 
+    keep_batches_small(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(batches, PIECES)
 
 

@@ -7,7 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckon.session import fresh_folder
 
 
+# Spark hands rows to Python in batches of 10,000, which is too many for rows that are texts.
+ROWS_PER_BATCH = 500
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the memory that texts on their way to Python take, in the JVM and in workers."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
+        spark.conf.set(setting, ROWS_PER_BATCH)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    keep_batches_small(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -17,6 +29,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs no recomputation of earlier steps,
     and lets Spark plan later joins with the table's true size.
     """
+    keep_batches_small(df.sparkSession)
     path = fresh_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
