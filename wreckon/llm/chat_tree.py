@@ -122,7 +122,7 @@ def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = every.groupBy("leaf").agg(F.first("root").alias("root"), F.first("turns").alias("turns"))
     sizes = stored(every.groupBy("root").agg(F.count_distinct("leaf").alias("n")), "first-turns")
     parted = distinct.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("leaf"), F.ceil(F.col("n") / LEAVES)))
-    trees = parted.groupBy("root", "part").applyInPandas(_tree, TREE)
+    trees = parted.repartition("root", "part").groupBy("root", "part").applyInPandas(_tree, TREE)
     return stored(trees, "chat-trees"), every.select("conv_id", "leaf")
 
 
