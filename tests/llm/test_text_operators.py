@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,20 +163,61 @@ def test_differencing_balances_windows():
     assert filled.max() <= 4096 and filled.mean() > 0.96 * 4096
 
 
-def test_probabilities_sum_to_one(spark):
-    texts = [" ".join(prose(k, 40, 12)) for k in range(60)] + [None, "only once"]
-    model = katz.train(frame(spark, texts), min_share=0.002)
-    known = {r["key"]: r["count"] for r in model.words.collect()}
-    words = np.array(sorted(known), np.int64)
-    scale = katz.discounted(np.array([known[w] for w in words]), model.having) * model.scale
-    for history in (["w1"], ["w3", "w5"], ["w5", "once"]):
-        before = katz.tokens(" ".join(history))[:-1]
-        total = model.unknown * 10 ** katz.log_probabilities(katz.gram_numbers(np.append(before, 1), model.orders), model.orders)[-1]
-        for word, own in zip(words, scale):
-            numbers = katz.gram_numbers(np.append(before, word), model.orders)
-            p = 10 ** katz.log_probabilities(numbers, model.orders)[-1]
-            total += p if numbers[0][-1] >= 0 else p * own
-        assert total == pytest.approx(1)
+class PlainKatz:
+    """The model by its textbook recursion, word after word."""
+
+    def __init__(self, texts: list[str | None]):
+        self.words, self.pairs = Counter(), Counter()
+        for text in texts:
+            found = ["<s>", *(text or "").split(), "</s>"]
+            self.words.update(found[1:])
+            self.pairs.update(zip(found, found[1:]))
+        self.times = {**self.words, "<s>": len(texts)}
+        self.kept = {p: n for p, n in self.pairs.items() if n >= katz.MIN_COUNT}
+        self.total = self.words.total()
+        mass = sum(map(self.discounted(self.words), self.words.values()))
+        self.scale = 1 / max(mass + 1, self.total)
+        self.unknown = 1 - mass * self.scale
+
+    @staticmethod
+    def discounted(counts: Counter):
+        having = Counter(counts.values())
+        factors = katz.discounts([having[r] for r in range(katz.DISCOUNTED + 2)])
+        return lambda n: n * factors[n - 1] if n <= katz.DISCOUNTED else n
+
+    def alone(self, word: str) -> float:
+        return self.discounted(self.words)(self.words[word]) * self.scale if word in self.words else self.unknown
+
+    def after(self, before: str, word: str) -> float:
+        known = {w: self.discounted(self.pairs)(n) / (self.times[before] + 1) for (v, w), n in self.kept.items() if v == before}
+        if word in known:
+            return known[word]
+        return self.alone(word) * (1 - sum(known.values())) / (1 - sum(map(self.alone, known)))
+
+
+@pytest.mark.parametrize("hot_share", [1e-6, 0.02, 1.0])
+def test_language_model_matches_plain_recursion(spark, hot_share):
+    texts = [" ".join(prose(k, 40 + k % 3, 5 + k)) for k in range(40)] + [None, "only once"]
+    plain = PlainKatz(texts)
+    for before in ("<s>", "w1", "w30", "once", "never"):
+        assert sum(plain.after(before, w) for w in [*plain.words, "never"]) == pytest.approx(1)
+    model = katz.train(frame(spark, texts), hot_share=hot_share)
+    unseen = [*texts, "w1 w2 never seen never seen w1 w2", "w39 " * 9]
+    rows = {r["doc_id"]: r for r in katz.score(frame(spark, unseen), model).collect()}
+    assert len(rows) == len(unseen)
+    for k, text in enumerate(unseen):
+        found = [*(text or "").split(), "</s>"]
+        assert rows[k]["score"] == pytest.approx(sum(math.log10(plain.after(v, w)) for v, w in zip(["<s>", *found], found)))
+        base = sum(math.log10((plain.words[w] + 1) / (plain.total + len(plain.words) + 1)) for w in found)
+        assert rows[k]["base_score"] == pytest.approx(base)
+        assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(found), sum(w in plain.words for w in found))
+
+
+def test_language_model_without_texts(spark, odd_docs):
+    model = katz.train(odd_docs.where("false"))
+    rows = katz.score(odd_docs, model).collect()
+    assert len(rows) == odd_docs.count() and not any(r["n_known"] for r in rows)
+    assert katz.score(odd_docs.where("false"), model).count() == 0
 
 
 def test_scores_of_odd_texts(odd_docs):

@@ -1,219 +1,174 @@
 """Score texts with a Katz backoff model: Good-Turing discounts and normalised backoff.
 
-Single words are counted over the whole training part and kept in one table, whatever their
-count. Longer n-grams enter the model if their share of all tokens is at least MIN_SHARE, so
-each order has at most 1 / MIN_SHARE of them at any size of the corpus, and those tables can
-be sent to every task. Rarer n-grams back off to shorter ones, and what they would have got
-is part of the backoff weight, so probabilities still sum to one.
-
-A text is scored where it is read, token by token, from the longest known history down. Only
-words too rare for the sent tables have to meet the table of words, in a join without
-frequent keys.
+The model is a table of words and word pairs. Every word of the training texts is in it, and
+every pair seen MIN_COUNT times or more, so it grows with the texts. It stays in Spark's
+hands: it is written in partitions and met in joins.
+
+Katz's recursion gives a word w after v the discounted share of the pair if it is known, or
+else v's backoff weight times the probability of w. In logarithms a text's score is thus a
+sum over its words and pairs alone: each word adds its own probability and its backoff
+weight, and each known pair corrects these two to its own probability. This correction is
+what the table holds, so that a text needs one lookup per word and pair, in any order.
+
+The most frequent words and pairs, each at least HOT_SHARE of all tokens and so at most
+1 / HOT_SHARE of either, are also sent to every task. They make up most of each text and
+would be hot keys in a join; only the others take part in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.llm.store import read_table, stored
 from wreckon.llm.text import hash_words, lower_words
 
-ORDER = 3
-MIN_SHARE = 1e-6
+MIN_COUNT = 2
+HOT_SHARE = 1e-6
 DISCOUNTED = 5  # counts up to this are discounted
-WORD_BITS = 21  # an n-gram's key is its history's number and, in these bits, its last word's
-TOKENS_AT_ONCE = 3_000_000
+TOKENS_AT_ONCE = 2_000_000
+SCORED_AT_ONCE = 200_000
 # No word is empty or holds a space, so these two can't be mistaken for words.
-END, START = hash_words([b"", b" "]).view(np.int64)
+END, START = map(int, hash_words([b"", b" "]).view(np.int64))
+ALONE = 0  # in place of the word before, where a word is counted by itself
 
 
 def tokens(text: str | None) -> np.ndarray:
-    """Hashes of a text's words and of the end that follows them."""
-    return hash_words([*lower_words(text), b""]).view(np.int64)
+    """Hashes of the start, of a text's words and of the end that follows them."""
+    return hash_words([b" ", *lower_words(text), b""]).view(np.int64)
 
 
-def find(items: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Place of each item in a sorted table, -1 where it is missing."""
-    if not len(table):
-        return np.full(len(items), -1)
-    at = np.minimum(np.searchsorted(table, items), len(table) - 1)
-    return np.where(table[at] == items, at, -1)
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash per pair of hashes, like :func:`_pair_key`."""
+    bits = word.view(np.uint64)
+    return before ^ ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64)
 
 
-@dataclass
-class Grams:
-    """The n-grams of one order: sorted keys, log10 probabilities, log10 backoff weights."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    logp: np.ndarray
-    backoff: np.ndarray
-
-
-def gram_numbers(found: np.ndarray, orders: list[Grams]) -> list[np.ndarray]:
-    """For each order, the number of the n-gram that ends at each token, or -1."""
-    numbers = [find(found, orders[0].keys)]
-    history = np.concatenate([find(np.array([START]), orders[0].keys), numbers[0][:-1]])
-    for grams in orders[1:]:
-        numbers.append(np.where((history >= 0) & (numbers[0] >= 0), find((history << WORD_BITS) | numbers[0], grams.keys), -1))
-        history = np.concatenate([[-1], numbers[-1][:-1]])
-    return numbers
+def _pair_key(before: str, word: str) -> Column:
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
 
-def discounts(having: list[int]) -> np.ndarray:
-    """Katz's discount factors for counts 1 to DISCOUNTED, then 1.
+def discounts(having: list[int]) -> list[float]:
+    """Katz's discount factors for counts 1 to DISCOUNTED.
 
-    ``having[r]`` is the number of n-grams seen r times. Where the numbers are too few to
+    ``having[r]`` is the number of entries seen r times. Where the numbers are too few to
     give a factor between 0 and 1, the count stays as it is.
     """
-    out = np.ones(DISCOUNTED + 2)
+    out = [1.0] * DISCOUNTED
     if having[1]:
         rest = (DISCOUNTED + 1) * having[DISCOUNTED + 1] / having[1]
         for r in range(1, DISCOUNTED + 1):
             if having[r] and rest < 1:
                 d = ((r + 1) * having[r + 1] / (r * having[r]) - rest) / (1 - rest)
-                out[r] = d if 0 < d < 1 else 1.0
+                out[r - 1] = d if 0 < d < 1 else 1.0
     return out
 
 
-def discounted(counts: np.ndarray, having: list[int]) -> np.ndarray:
-    return counts * discounts(having)[np.minimum(counts, DISCOUNTED + 1)]
+def _discounted(count: str, factors: list[float]) -> Column:
+    small = F.element_at(F.array(*map(F.lit, factors)), F.least(count, F.lit(DISCOUNTED)).cast("int"))
+    return F.col(count) * F.when(F.col(count) <= DISCOUNTED, small).otherwise(1.0)
 
 
-def _counted(docs: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], purpose: str) -> DataFrame:
-    """Table of key and count over all texts; summed in the task before the shuffle."""
+def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, dict]:
+    """Table of before, word and count, and totals over all entries, rare pairs included."""
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held = [], 0
 
         def summed() -> pd.DataFrame:
-            keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            return pd.DataFrame({"key": keys, "count": counts})
+            found = np.concatenate(waiting)
+            follows = np.flatnonzero(found != START)
+            word, before = found[follows], found[follows - 1]
+            _, first, pairs = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
+            alone, times = np.unique(word, return_counts=True)
+            return pd.DataFrame({
+                "before": np.concatenate([np.full(len(alone), ALONE), before[first]]),
+                "word": np.concatenate([alone, word[first]]), "count": np.concatenate([times, pairs]),
+            })
 
         for frame in frames:
             for text in frame["text"]:
-                waiting.append(keys_of(tokens(text)))
-                held += len(waiting[-1]) + 1
+                waiting.append(tokens(text))
+                held += len(waiting[-1])
                 if held >= TOKENS_AT_ONCE:
                     yield summed()
                     waiting, held = [], 0
         if waiting:
             yield summed()
 
-    rows = docs.select("text").mapInPandas(sums, "key long, count long")
-    return stored(rows.groupBy("key").agg(F.sum("count").alias("count")), purpose)
-
-
-def _summary(table: DataFrame) -> dict:
-    """Tokens, distinct keys, and how many keys have each of the small counts."""
-    having = [F.count_if(F.col("count") == r).alias(f"n{r}") for r in range(DISCOUNTED + 2)]
-    row = table.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct"), *having).first()
-    return {"total": row["total"], "distinct": row["distinct"], "having": [row[f"n{r}"] for r in range(DISCOUNTED + 2)]}
-
-
-def _frequent(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and counts of what is frequent enough; at most 1 / MIN_SHARE rows."""
-    rows = table.where(F.col("count") >= least).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
+    rows = docs.select("text").mapInPandas(sums, "before long, word long, count long")
+    table = rows.groupBy("before", "word").agg(F.sum("count").alias("count"))
+    alone, totals = F.col("before") == ALONE, Observation()
+    table = table.observe(
+        totals,
+        F.coalesce(F.sum(F.when(alone, F.col("count"))), F.lit(0)).alias("total"), F.count_if(alone).alias("distinct"),
+        *(F.count_if(alone & (F.col("count") == r)).alias(f"words{r}") for r in range(DISCOUNTED + 2)),
+        *(F.count_if(~alone & (F.col("count") == r)).alias(f"pairs{r}") for r in range(DISCOUNTED + 2)),
+    )
+    return stored(table.where(alone | (F.col("count") >= min_count)), "counts"), totals.get
 
 
 @dataclass
 class Model:
-    words: DataFrame
+    """``grams`` has key, value (log10), base (log10), known (1 for words) and count."""
+
+    grams: DataFrame
     total: int
     distinct: int
-    having: list[int]
-    orders: list[Grams]
-
-    @property
-    def scale(self) -> float:
-        """Brings the words' discounted counts to probabilities, with a rest for unknown words."""
-        small = sum(r * n for r, n in enumerate(self.having[: DISCOUNTED + 1]))
-        mass = self.total - small + discounted(np.arange(DISCOUNTED + 1), self.having) @ self.having[: DISCOUNTED + 1]
-        return 1 / (max(mass + 1, self.total) if self.total else 1)
-
-    @property
-    def unknown(self) -> float:
-        """Probability that the next word is one not seen in training."""
-        small = sum(r * n for r, n in enumerate(self.having[: DISCOUNTED + 1]))
-        mass = self.total - small + discounted(np.arange(DISCOUNTED + 1), self.having) @ self.having[: DISCOUNTED + 1]
-        return 1 - mass * self.scale
-
-
-def train(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) -> Model:
-    """Count and normalise; ``docs`` needs only ``text``."""
-    table = _counted(docs, lambda found: found, "words")
-    about = _summary(table)
-    model = Model(table, about["total"], about["distinct"], about["having"], [])
-    least = max(1.0, min_share * model.total)
-    keys, counts = _frequent(table, least)
-    logp = np.log10(discounted(counts, model.having) * model.scale) if len(keys) else np.zeros(0)
-    # The start of a text is a history like any word, but never what comes next.
-    at = int(np.searchsorted(keys, START))
-    texts = int(counts[keys == END].sum())
-    model.orders.append(Grams(np.insert(keys, at, START), np.insert(counts, at, texts), np.insert(logp, at, -np.inf), np.zeros(len(keys) + 1)))
-    for _ in range(1, order):
-        model.orders.append(_next_order(docs, model.orders, least))
-    return model
-
-
-def _next_order(docs: DataFrame, orders: list[Grams], least: float) -> Grams:
-    """Count the n-grams one word longer than the last order's, and set that order's backoff."""
-    shared = docs.sparkSession.sparkContext.broadcast(orders)
-
-    def keys_of(found: np.ndarray) -> np.ndarray:
-        numbers = gram_numbers(found, shared.value)
-        start = find(np.array([START]), shared.value[0].keys) if len(shared.value) == 1 else np.array([-1])
-        history = np.concatenate([start, numbers[-1][:-1]])
-        return ((history << WORD_BITS) | numbers[0])[(history >= 0) & (numbers[0] >= 0)]
-
-    table = _counted(docs, keys_of, f"{len(orders) + 1}-grams")
-    having = _summary(table)["having"]
-    keys, counts = _frequent(table, least)
-    history, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-    # One occurrence more than counted, so that every history keeps something for other words.
-    p = discounted(counts, having) / (orders[-1].counts[history] + 1)
-    if len(orders) == 1:
-        shorter = orders[0].logp[word]
-    else:  # the same n-gram without its first word, which is at least as frequent
-        last = orders[-1].keys[history] & ((1 << WORD_BITS) - 1)
-        before = last if len(orders) == 2 else _without_first(orders, history)
-        shorter = orders[-1].logp[find((before << WORD_BITS) | word, orders[-1].keys)]
-    size = len(orders[-1].keys)
-    left = 1 - np.bincount(history, p, size)
-    lower = 1 - np.bincount(history, 10.0**shorter, size)
-    orders[-1].backoff = np.log10(np.maximum(left, 1e-12) / np.maximum(lower, 1e-12))
-    return Grams(keys, counts, np.log10(p), np.zeros(len(keys)))
-
-
-def _without_first(orders: list[Grams], number: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Number, one order lower, of n-grams without their first word."""
-    depth = len(orders) - 1 if depth is None else depth
-    history, word = orders[depth].keys[number] >> WORD_BITS, orders[depth].keys[number] & ((1 << WORD_BITS) - 1)
-    if depth == 1:
-        return word
-    return find((_without_first(orders, history, depth - 1) << WORD_BITS) | word, orders[depth - 1].keys)
-
-
-def log_probabilities(numbers: list[np.ndarray], orders: list[Grams]) -> np.ndarray:
-    """log10 probability of each token; for words not in the sent tables, without the word's own part."""
-    logp = np.where(numbers[0] >= 0, orders[0].logp[numbers[0]], 0.0)
-    history = np.concatenate([find(np.array([START]), orders[0].keys), numbers[0][:-1]])
-    for k, grams in enumerate(orders[1:]):
-        backed_off = logp + np.where(history >= 0, orders[k].backoff[history], 0.0)
-        logp = np.where(numbers[k + 1] >= 0, grams.logp[numbers[k + 1]], backed_off) if len(grams.keys) else backed_off
-        history = np.concatenate([[-1], numbers[k + 1][:-1]])
-    return logp
-
-
-PARTS = "row long, key long, times int, text struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    unknown: float  # probability that the next word is one not seen in training
+    hot_share: float
+
+
+def train(docs: DataFrame, min_count: int = MIN_COUNT, hot_share: float = HOT_SHARE) -> Model:
+    """Count and normalise; ``docs`` needs only ``text``. Without texts, every word is unknown."""
+    counts, about = _count(docs, min_count)
+    total, distinct = about["total"], about["distinct"]
+    having = {kind: [about[f"{kind}{r}"] for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
+    factors = {kind: discounts(n) for kind, n in having.items()}
+    # What discounting takes from rare words goes to unknown ones, and one occurrence at least.
+    mass = total - sum(r * having["words"][r] * (1 - d) for r, d in enumerate(factors["words"], 1))
+    scale = 1 / max(mass + 1, total)
+
+    words = counts.where(F.col("before") == ALONE).select("word", "count", (_discounted("count", factors["words"]) * scale).alias("p"))
+    pairs = counts.where(F.col("before") != ALONE).withColumn("mass", _discounted("count", factors["pairs"]))
+    pairs = pairs.join(words.select("word", "p"), "word")
+    # The start of a text comes before other words but never after one; there are as many as ends.
+    starts = words.where(F.col("word") == END).select(F.lit(START).alias("word"), "count", F.lit(None).cast("double").alias("p"))
+    followed = pairs.groupBy("before").agg(F.sum("mass").alias("mass"), F.sum("p").alias("lower"))
+    # One occurrence more than counted, so that something is left for other words.
+    left = F.log10((1 - F.col("mass") / (F.col("count") + 1)) / (1 - F.col("lower")))
+    words = words.union(starts).join(followed, F.col("word") == F.col("before"), "left")
+    words = stored(words.select("word", "count", "p", F.coalesce(left, F.lit(0.0)).alias("backoff")), "words")
+
+    of = words.select(F.col("word").alias("before"), F.col("count").alias("times"), "backoff")
+    corrected = F.log10(F.col("mass") / (F.col("times") + 1)) - F.col("backoff") - F.log10("p")
+    known = F.col("p").isNotNull()
+    grams = words.select(
+        F.col("word").alias("key"), (F.coalesce(F.log10("p"), F.lit(0.0)) + F.col("backoff")).alias("value"),
+        F.when(known, F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1)))).otherwise(0.0).alias("base"),
+        known.cast("long").alias("known"), "count",
+    ).union(pairs.join(of, "before").select(
+        _pair_key("before", "word"), corrected, F.lit(0.0), F.lit(0).cast("long"), "count",
+    ))
+    return Model(stored(grams, "grams"), total, distinct, 1 - mass * scale, hot_share)
+
+
+def _frequent(model: Model) -> dict[str, np.ndarray]:
+    """Columns of the words and pairs that are sent to all tasks, sorted by key."""
+    least = max(1.0, model.hot_share * model.total)
+    table = model.grams.where(F.col("count") >= least).drop("count").toArrow().sort_by("key")
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+PARTS = "row long, key long, times long, text struct<doc_id: long, n_tokens: long, known: long, base: double, value: double>"
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -222,45 +177,64 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``base_score`` is that of single words with one added to each count. Null and empty
     texts are their end alone; rows that repeat an id are scored apart.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.orders)
-    total, distinct, unknown = model.total, model.distinct, model.unknown
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent(model))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        ids, texts, held = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids.append(doc_id)
+                texts.append(tokens(text))
+                held += len(texts[-1])
+                if held >= SCORED_AT_ONCE:
+                    yield looked_up(row, ids, texts)
+                    row += len(ids)
+                    ids, texts, held = [], [], 0
+        if ids:
+            yield looked_up(row, ids, texts)
+
+    def looked_up(row: int, ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+        """A row for each text with what is known here, then one for each text and other word or pair."""
+        frequent, n = shared.value, len(ids)
+        found, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
+        owner = np.repeat(np.arange(n), lengths)
+        follows = np.flatnonzero(found != START)
+        keys = np.concatenate([found, pair_keys(found[follows - 1], found[follows])])
+        owner = np.concatenate([owner, owner[follows]])
+        at = np.minimum(np.searchsorted(frequent["key"], keys), max(len(frequent["key"]) - 1, 0))
+        here = frequent["key"][at] == keys if len(frequent["key"]) else np.zeros(len(keys), bool)
+        sums = {name: np.bincount(owner[here], frequent[name][at[here]], n) for name in ("known", "base", "value")}
+        keys, owner = keys[~here], owner[~here]
+        _, first, times = np.unique(keys ^ _hash_numbers(n)[owner], return_index=True, return_counts=True)
+        about = pa.StructArray.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(lengths - 1), pa.array(sums["known"].astype(np.int64)), pa.array(sums["base"].astype(float)), pa.array(sums["value"].astype(float))],
+            ["doc_id", "n_tokens", "known", "base", "value"],
+        )
+        rows = row + np.arange(n)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([rows, row + owner[first]])), pa.array(np.concatenate([rows, keys[first]])),
+            pa.array(np.concatenate([np.zeros(n, np.int64), times])), pa.concat_arrays([about, pa.nulls(len(first), about.type)]),
+        ], ["row", "key", "times", "text"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(parts, PARTS)
+    joined = rows.join(model.grams.drop("count"), "key", "left").where("text is not null or value is not null")
+    add = lambda name: F.max(f"text.{name}") + F.coalesce(F.sum(F.col("times") * F.col(name)), F.lit(0))
+    sums = joined.groupBy("row").agg(
+        F.max("text.doc_id").alias("doc_id"), F.max("text.n_tokens").alias("n_tokens"),
+        add("known").alias("n_known"), add("base").alias("base"), add("value").alias("value"),
+    )
+    others = F.col("n_tokens") - F.col("n_known")
+    return sums.select(
+        "doc_id", "n_tokens", "n_known",
+        (F.col("base") - others * math.log10(model.total + model.distinct + 1)).alias("base_score"),
+        (F.col("value") + others * math.log10(model.unknown)).alias("score"),
+    )
 
-    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        orders, row = shared.value, TaskContext.get().partitionId() << 33
-        for frame in frames:
-            for start in range(0, len(frame), 500):
-                rows, keys, times, texts = [], [], [], []
-                for doc_id, text in frame[["doc_id", "text"]].iloc[start : start + 500].itertuples(index=False):
-                    found = tokens(text)
-                    numbers = gram_numbers(found, orders)
-                    counts = orders[0].counts[numbers[0][numbers[0] >= 0]]
-                    rare, often = np.unique(found[numbers[0] < 0], return_counts=True)
-                    # The text's own part comes first, under a key that is no word's.
-                    rows.append(np.full(len(rare) + 1, row))
-                    keys += [np.array([row]), rare]
-                    times += [np.zeros(1, np.int64), often]
-                    texts.append({
-                        "doc_id": None if pd.isna(doc_id) else int(doc_id), "n_tokens": len(found), "n_known": len(counts),
-                        "base": float(np.log10((counts + 1) / (total + distinct + 1)).sum()),
-                        "score": float(log_probabilities(numbers, orders).sum()),
-                    })
-                    texts += [None] * len(rare)
-                    row += 1
-                if rows:
-                    yield pd.DataFrame({"row": np.concatenate(rows), "key": np.concatenate(keys), "times": np.concatenate(times), "text": texts})
-
-    small = [float(x) for x in discounted(np.arange(1, DISCOUNTED + 1), model.having)]
-    count, times = F.coalesce("count", F.lit(0)), F.col("times")
-    own: Column = F.log10(F.when(count <= DISCOUNTED, F.element_at(F.array(*map(F.lit, small)), F.greatest(count, F.lit(1)).cast("int"))).otherwise(count) * model.scale)
-    own = F.when(count > 0, own).otherwise(F.lit(float(np.log10(unknown))))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(parts, PARTS).join(model.words, "key", "left")
-    return joined.groupBy("row").agg(
-        F.max("text.doc_id").alias("doc_id"),
-        F.max("text.n_tokens").alias("n_tokens"),
-        (F.max("text.n_known") + F.sum(F.when(count > 0, times).otherwise(0))).alias("n_known"),
-        (F.max("text.base") + F.sum(times * F.log10((count + 1) / F.lit(float(total + distinct + 1))))).alias("base_score"),
-        (F.max("text.score") + F.sum(times * own)).alias("score"),
-    ).drop("row")
+
+def _hash_numbers(n: int) -> np.ndarray:
+    """Hashes of 0 to n - 1."""
+    return hash_words([k.to_bytes(8) for k in range(n)]).view(np.int64)
 
 
 def language_score_report(spark: SparkSession, folder: str) -> DataFrame:
