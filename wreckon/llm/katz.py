@@ -88,6 +88,8 @@ def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, dict]:
             follows = np.flatnonzero(found != START)
             word, before = found[follows], found[follows - 1]
             _, first, pairs = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
+            order = np.argsort(before[first])  # rows that resemble their neighbours take less room
+            first, pairs = first[order], pairs[order]
             alone, times = np.unique(word, return_counts=True)
             return pd.DataFrame({
                 "before": np.concatenate([np.full(len(alone), ALONE), before[first]]),
@@ -207,6 +209,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         sums = {name: np.bincount(owner[here], frequent[name][at[here]], n) for name in ("known", "base", "value")}
         keys, owner = keys[~here], owner[~here]
         _, first, times = np.unique(keys ^ _hash_numbers(n)[owner], return_index=True, return_counts=True)
+        order = np.argsort(first)  # text by text
+        first, times = first[order], times[order]
         about = pa.StructArray.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(lengths - 1), pa.array(sums["known"].astype(np.int64)), pa.array(sums["base"].astype(float)), pa.array(sums["value"].astype(float))],
             ["doc_id", "n_tokens", "known", "base", "value"],

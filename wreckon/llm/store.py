@@ -9,6 +9,8 @@ from wreckon.session import fresh_folder
 
 # Spark hands rows to Python in batches of 10,000, which is too many for rows that are texts.
 ROWS_PER_BATCH = 500
+# Spark then deletes a query's shuffle files when the query ends, not when memory runs short.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def keep_batches_small(spark: SparkSession) -> None:
@@ -27,11 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs no recomputation of earlier steps,
-    and lets Spark plan later joins with the table's true size.
+    and lets Spark plan later joins with the table's true size. What was shuffled for the
+    table is deleted once it is written.
     """
     keep_batches_small(df.sparkSession)
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(CLEANUP, "false")
+    df.sparkSession.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
