@@ -18,7 +18,7 @@ would be hot keys in a join; only the others take part in it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,11 +28,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.llm.store import read_table, stored
+from wreckon.llm.store import read_table, short_lived, stored
 from wreckon.llm.text import hash_words, lower_words
 
 MIN_COUNT = 2
-HOT_SHARE = 1e-6
+HOT_SHARE = 2.5e-7  # at most 4 million words and as many pairs; real texts have far fewer
 DISCOUNTED = 5  # counts up to this are discounted
 TOKENS_AT_ONCE = 2_000_000
 SCORED_AT_ONCE = 200_000
@@ -77,8 +77,8 @@ def _discounted(count: str, factors: list[float]) -> Column:
     return F.col(count) * F.when(F.col(count) <= DISCOUNTED, small).otherwise(1.0)
 
 
-def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, dict]:
-    """Table of before, word and count, and totals over all entries, rare pairs included."""
+def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
+    """Table of before, word and count, and what sums up all entries, rare pairs included, once it is written."""
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held = [], 0
@@ -115,7 +115,7 @@ def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, dict]:
         *(F.count_if(alone & (F.col("count") == r)).alias(f"words{r}") for r in range(DISCOUNTED + 2)),
         *(F.count_if(~alone & (F.col("count") == r)).alias(f"pairs{r}") for r in range(DISCOUNTED + 2)),
     )
-    return stored(table.where(alone | (F.col("count") >= min_count)), "counts"), totals.get
+    return table.where(alone | (F.col("count") >= min_count)), totals
 
 
 @dataclass
@@ -131,7 +131,14 @@ class Model:
 
 def train(docs: DataFrame, min_count: int = MIN_COUNT, hot_share: float = HOT_SHARE) -> Model:
     """Count and normalise; ``docs`` needs only ``text``. Without texts, every word is unknown."""
-    counts, about = _count(docs, min_count)
+    with short_lived(docs.sparkSession, "language-model") as keep:
+        return _normalised(docs, min_count, hot_share, keep)
+
+
+def _normalised(docs: DataFrame, min_count: int, hot_share: float, keep: Callable[[DataFrame, str], DataFrame]) -> Model:
+    counts, totals = _count(docs, min_count)
+    counts = keep(counts, "counts")
+    about = totals.get
     total, distinct = about["total"], about["distinct"]
     having = {kind: [about[f"{kind}{r}"] for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
     factors = {kind: discounts(n) for kind, n in having.items()}
@@ -148,7 +155,7 @@ def train(docs: DataFrame, min_count: int = MIN_COUNT, hot_share: float = HOT_SH
     # One occurrence more than counted, so that something is left for other words.
     left = F.log10((1 - F.col("mass") / (F.col("count") + 1)) / (1 - F.col("lower")))
     words = words.union(starts).join(followed, F.col("word") == F.col("before"), "left")
-    words = stored(words.select("word", "count", "p", F.coalesce(left, F.lit(0.0)).alias("backoff")), "words")
+    words = keep(words.select("word", "count", "p", F.coalesce(left, F.lit(0.0)).alias("backoff")), "words")
 
     of = words.select(F.col("word").alias("before"), F.col("count").alias("times"), "backoff")
     corrected = F.log10(F.col("mass") / (F.col("times") + 1)) - F.col("backoff") - F.log10("p")

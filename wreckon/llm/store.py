@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.session import fresh_folder
@@ -32,8 +35,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     and lets Spark plan later joins with the table's true size. What was shuffled for the
     table is deleted once it is written.
     """
+    return _written(df, fresh_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def short_lived(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored`, whose tables are deleted after the ``with`` block.
+
+    All of them lie in one new folder that is made here and that nothing else uses.
+    """
+    folder = fresh_folder(spark, purpose)
+    try:
+        yield lambda df, name: _written(df, f"{folder}/{name}")
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     keep_batches_small(df.sparkSession)
-    path = fresh_folder(df.sparkSession, purpose)
     before = df.sparkSession.conf.get(CLEANUP, "false")
     df.sparkSession.conf.set(CLEANUP, "true")
     try:
