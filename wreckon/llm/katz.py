@@ -52,6 +52,15 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before ^ ((bits << np.uint64(1)) | (bits >> np.uint64(63))).view(np.int64)
 
 
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and how often it occurs; faster than ``np.unique``, which finds the first place."""
+    order, new = np.argsort(keys), np.ones(len(keys), bool)
+    ordered = keys[order]
+    new[1:] = ordered[1:] != ordered[:-1]
+    starts = np.flatnonzero(new)
+    return order[starts], np.diff(starts, append=len(keys))
+
+
 def _pair_key(before: str, word: str) -> Column:
     return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
 
@@ -78,7 +87,7 @@ def _discounted(count: str, factors: list[float]) -> Column:
 
 
 def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
-    """Table of before, word and count, and what sums up all entries, rare pairs included, once it is written."""
+    """Table of before, word and count, and the totals of words and of pairs too rare for it, once it is written."""
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held = [], 0
@@ -87,7 +96,7 @@ def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
             found = np.concatenate(waiting)
             follows = np.flatnonzero(found != START)
             word, before = found[follows], found[follows - 1]
-            _, first, pairs = np.unique(pair_keys(before, word), return_index=True, return_counts=True)
+            first, pairs = distinct_keys(pair_keys(before, word))
             order = np.argsort(before[first])  # rows that resemble their neighbours take less room
             first, pairs = first[order], pairs[order]
             alone, times = np.unique(word, return_counts=True)
@@ -112,8 +121,7 @@ def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
     table = table.observe(
         totals,
         F.coalesce(F.sum(F.when(alone, F.col("count"))), F.lit(0)).alias("total"), F.count_if(alone).alias("distinct"),
-        *(F.count_if(alone & (F.col("count") == r)).alias(f"words{r}") for r in range(DISCOUNTED + 2)),
-        *(F.count_if(~alone & (F.col("count") == r)).alias(f"pairs{r}") for r in range(DISCOUNTED + 2)),
+        *(F.count_if(~alone & (F.col("count") == r)).alias(f"pairs{r}") for r in range(1, min(min_count, DISCOUNTED + 2))),
     )
     return table.where(alone | (F.col("count") >= min_count)), totals
 
@@ -138,9 +146,12 @@ def train(docs: DataFrame, min_count: int = MIN_COUNT, hot_share: float = HOT_SH
 def _normalised(docs: DataFrame, min_count: int, hot_share: float, keep: Callable[[DataFrame, str], DataFrame]) -> Model:
     counts, totals = _count(docs, min_count)
     counts = keep(counts, "counts")
-    about = totals.get
+    about = dict(totals.get)
     total, distinct = about["total"], about["distinct"]
-    having = {kind: [about[f"{kind}{r}"] for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
+    kind = F.when(F.col("before") == ALONE, "words").otherwise("pairs").alias("kind")
+    for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy(kind, "count").agg(F.count("*").alias("n")).collect():
+        about[f"{r['kind']}{r['count']}"] = r["n"]
+    having = {kind: [about.get(f"{kind}{r}", 0) for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
     factors = {kind: discounts(n) for kind, n in having.items()}
     # What discounting takes from rare words goes to unknown ones, and one occurrence at least.
     mass = total - sum(r * having["words"][r] * (1 - d) for r, d in enumerate(factors["words"], 1))
@@ -211,11 +222,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         follows = np.flatnonzero(found != START)
         keys = np.concatenate([found, pair_keys(found[follows - 1], found[follows])])
         owner = np.concatenate([owner, owner[follows]])
-        at = np.minimum(np.searchsorted(frequent["key"], keys), max(len(frequent["key"]) - 1, 0))
+        order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(frequent["key"], keys[order])  # much faster for keys in order
+        at = np.minimum(at, max(len(frequent["key"]) - 1, 0))
         here = frequent["key"][at] == keys if len(frequent["key"]) else np.zeros(len(keys), bool)
         sums = {name: np.bincount(owner[here], frequent[name][at[here]], n) for name in ("known", "base", "value")}
         keys, owner = keys[~here], owner[~here]
-        _, first, times = np.unique(keys ^ _hash_numbers(n)[owner], return_index=True, return_counts=True)
+        first, times = distinct_keys(keys ^ _hash_numbers(n)[owner])
         order = np.argsort(first)  # text by text
         first, times = first[order], times[order]
         about = pa.StructArray.from_arrays(
