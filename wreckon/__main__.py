@@ -2,6 +2,7 @@
 
     python -m wreckon county_rates --data /data/landing --out /data/reports/county_rates
     python -m wreckon county_rates --data /data/landing --show 20
+    python -m wreckon hourly_counts --data /data/landing --state TX --period 2018 --county Travis
     python -m wreckon --list
 
 The report name is looked up as ``<name>_job`` in the plan and streaming modules.
@@ -11,8 +12,11 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import sys
 
+from wreckon.config import DEFAULT
+
 MODULES = [
     "wreckon.plans.prepare", "wreckon.plans.maintenance", "wreckon.plans.dimensions",
     "wreckon.plans.demographics", "wreckon.plans.rates", "wreckon.plans.conditions",
@@ -39,12 +43,25 @@ def report_names() -> list[str]:
     return sorted(names)
 
 
+def chosen_arguments(job, state: str | None, period: str | None) -> dict:
+    """The job's arguments for a state and period; one that the job doesn't have is an error."""
+    wanted = {"cfg": DEFAULT.with_state(state) if state else None, "period": period}
+    wanted = {name: value for name, value in wanted.items() if value is not None}
+    for name in wanted:
+        if name not in inspect.signature(job).parameters:
+            raise SystemExit(f"this report can't be run for one {'state' if name == 'cfg' else name}")
+    return wanted
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m wreckon", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?", help="report name, for example county_rates")
     parser.add_argument("--data", help="folder holding the landed tables")
     parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--state", help="report this state, for example TX")
+    parser.add_argument("--period", help="one year, or all years as 2016-2019")
+    parser.add_argument("--county", help="keep only this county's rows; ranks stay those among all counties")
     parser.add_argument("--list", action="store_true", help="list the report names")
     args = parser.parse_args(argv)
     if args.list:
@@ -52,10 +69,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.report or not args.data:
         parser.error("a report name and --data are required")
+    job = find_job(args.report)
+    chosen = chosen_arguments(job, args.state, args.period)
     from wreckon.session import build_session
 
     spark = build_session()
-    df = find_job(args.report)(spark, args.data)
+    df = job(spark, args.data, **chosen)
+    if args.county:
+        if "county" not in df.columns:
+            raise SystemExit("this report has no rows by county")
+        df = df.where(df["county"] == args.county)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import day_type, is_weekend, parse_local_time, weekday_name
 from wreckon.schemas import INCIDENT_COLUMNS, STORED_SCHEMA, VERSION_COLUMNS
-from wreckon.session import checkpoint_root, fresh_folder
+from wreckon.session import fresh_folder, written
 from wreckon.sources.code_pages import code_lookup, event_code_table
 from wreckon.sources.holidays import holiday_calendar
 from wreckon.sources.tables import Tables
@@ -184,9 +184,8 @@ def run_preparation(
 ) -> None:
     """The batch preparation job: write the incident table and quarantine the invalid
     latest deliveries, both from one pass over the feed's latest deliveries."""
-    checkpoint_root(spark)
     needed = [c for c in tables.accidents_raw.columns if c in RAW_INCIDENT_INPUTS]
-    latest = split_latest(tables.accidents_raw.select(*needed), state).checkpoint(eager=True)
+    latest = written(split_latest(tables.accidents_raw.select(*needed), state), "latest-deliveries")
     bad = latest.where(F.col("_reason").isNotNull()).select(
         "id", "state", "source_file", "ingested_at", F.col("_reason").alias("reason")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -43,6 +43,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back. Unlike a checkpoint, later
+    steps read only the columns they need."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's written tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/wreckon-{purpose}-{uuid.uuid4().hex[:12]}"
