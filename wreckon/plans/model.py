@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wreckon.plans.prepare import prepare_from
 from wreckon.schemas import ROAD_FEATURE_FLAGS
-from wreckon.session import checkpoint_root, fresh_folder
+from wreckon.session import fresh_folder, written
 from wreckon.sources.tables import Tables
 
 NUMERIC_FEATURES = [
@@ -115,9 +115,8 @@ def severity_risk_model_job(
     spark: SparkSession, root: str, train_years: tuple[int, ...] = (2016, 2017, 2018), score_year: int = 2019
 ) -> DataFrame:
     """Fit on the earlier years of every state, save the fitted model, score the latest year."""
-    checkpoint_root(spark)
     incidents = prepare_from(Tables(spark, root), None, RAW_CARRY)
-    frame = model_frame(incidents).checkpoint(eager=True)
+    frame = written(model_frame(incidents), "model-rows")
     model = train_severity_model(frame, list(train_years))
     model.write().save(fresh_folder(spark, "severity-model"))
     return score_severity(model, frame, score_year)
