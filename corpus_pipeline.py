@@ -19,6 +19,8 @@ from wreckon.llm.packing import pack_documents
 from wreckon.llm.repeated_lines import drop_repeated_lines
 from wreckon.llm.store import read_table, stored
 
+NEAR_COPY_PERCENT = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules of their host."""
@@ -32,8 +34,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    """One document of each group of near copies, which have 80 % of their shingles in common."""
+    return drop_near_copies(docs, NEAR_COPY_PERCENT)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wreckon.llm import compression, host_rules, katz, mixing, near_copies, packing, personal_data, repeated_lines
 from wreckon.llm.text import run_hashes, shingle_set
 
@@ -89,7 +90,8 @@ def test_repeated_passages_are_cut_from_later_texts(spark):
     assert out[3] == line[4]
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_brute_force(spark, percent):
     pick = random.Random(5)
     base, texts = prose(6, 150), []
     for _ in range(120):  # edits around the threshold, so that some copies of one text aren't linked
@@ -103,12 +105,26 @@ def test_near_copies_match_brute_force(spark):
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and group[i] != group[j] and 100 * len(a & b) >= 85 * len(a | b):
+                if a and group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    found = {r["doc_id"]: r["component_id"] for r in near_copies.group_copies(frame(spark, texts)).collect()}
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.group_copies(frame(spark, texts), percent).collect()}
     assert found == dict(enumerate(group))
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    base = prose(7, 200)
+    texts = [" ".join([*base[:n], *prose(8 + n, 200 - n)]) for n in (200, 182, 172)]
+    one, near, far = (set(shingle_set(t).tolist()) for t in texts)
+    assert 0.8 <= len(one & near) / len(one | near) < 0.85 and len(one & far) / len(one | far) < 0.8
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, frame(spark, texts), "").collect()} == {0, 2}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95, 100])
+def test_bands_find_pairs_at_the_limit(percent):
+    bands, rows = near_copies.banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands < 1 / 50_000
+
+
 def test_signatures_estimate_similarity():
     sets = [shingle_set(" ".join(f"w{k}" for k in range(a, a + 400))) for a in (0, 40)]
     shared = len(np.intersect1d(*sets)) / len(np.union1d(*sets))

@@ -26,19 +26,31 @@ from wreckon.llm.graph import connected_components
 from wreckon.llm.store import read_table, stored
 from wreckon.llm.text import mix, shingle_set
 
-# Linked: 100 * intersection >= PERCENT * union. At that similarity, 24 bands of 6 miss a
-# pair with a probability of about 1 in 90,000; at 90 %, of 1 in 70 million.
-PERCENT = 85
-BANDS, ROWS = 24, 6
+PERCENT = 85  # linked: 100 * intersection >= percent * union, if no other limit is given
+COMPONENTS = 144
+MISSED = 1 / 60_000
 SHINGLES_AT_ONCE = 100_000
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and of components in each, for a limit of ``percent``.
+
+    Longer bands make fewer candidates. These are the longest with which a pair just at the
+    limit is missed with a probability of at most MISSED; pairs above it are missed less.
+    """
+    for rows in range(COMPONENTS, 0, -1):
+        bands = COMPONENTS // rows
+        if (1 - (percent / 100) ** rows) ** bands <= MISSED:
+            return bands, rows
+    raise ValueError(f"signatures of {COMPONENTS} components can't find pairs with a similarity of {percent} %")
+
+
 def _uniform(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     state = mix(state, np.full(1, 0x9E3779B97F4A7C15, np.uint64))
     return state, (state >> np.uint64(11)) * 2.0**-53
 
 
-def signatures(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
+def signatures(sets: list[np.ndarray], size: int = COMPONENTS) -> np.ndarray:
     """SuperMinHash signatures, one row per set. Rows of empty sets stay infinite.
 
     In step j every element draws a value from [j, j + 1) for the next component of its
@@ -73,11 +85,13 @@ def signatures(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
 PROFILE = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 
-def _profiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _profiles(docs: DataFrame, percent: int) -> DataFrame:
+    n_bands, n_rows = banding(percent)
+
     def rows(ids: list, sets: list[np.ndarray]) -> pd.DataFrame:
-        values = signatures(sets).view(np.uint64).reshape(len(sets), BANDS, ROWS)
-        bands = np.zeros((len(sets), BANDS), np.uint64)
-        for k in range(ROWS):
+        values = signatures(sets, n_bands * n_rows).view(np.uint64).reshape(len(sets), n_bands, n_rows)
+        bands = np.zeros((len(sets), n_bands), np.uint64)
+        for k in range(n_rows):
             bands = mix(bands, values[:, :, k])
         digests = [_digest(s) if len(s) else None for s in sets]
         return pd.DataFrame({
@@ -85,16 +99,19 @@ def _profiles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "bands": [b if len(s) else None for b, s in zip(bands.view(np.int64), sets)],
         })
 
-    for frame in frames:
-        ids, sets, held = [], [], 0
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
-            ids.append(doc_id)
-            sets.append(shingle_set(text))
-            held += len(sets[-1])
-            if held >= SHINGLES_AT_ONCE:
-                yield rows(ids, sets)
-                ids, sets, held = [], [], 0
-        yield rows(ids, sets)
+    def profiled(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            ids, sets, held = [], [], 0
+            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+                ids.append(doc_id)
+                sets.append(shingle_set(text))
+                held += len(sets[-1])
+                if held >= SHINGLES_AT_ONCE:
+                    yield rows(ids, sets)
+                    ids, sets, held = [], [], 0
+            yield rows(ids, sets)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(profiled, PROFILE)
 
 
 def _digest(shingles: np.ndarray) -> bytes:
@@ -113,28 +130,30 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     both = pairs.join(left, "a").join(right, "b").select(
         "a", "b", (F.size("sa") + F.size("sb")).alias("sizes"), _common("sa", "sb").alias("n"))
-    return both.where(100 * F.col("n") >= PERCENT * (F.col("sizes") - F.col("n"))).select("a", "b")
+    return both.where(100 * F.col("n") >= percent * (F.col("sizes") - F.col("n"))).select("a", "b")
 
 
-def _size_fits(a: str, b: str):
+def _size_fits(a: str, b: str, percent: int):
     """Sets of too different a size can't be similar enough."""
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def group_copies(docs: DataFrame) -> DataFrame:
+def group_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
+    Two documents are linked if they share ``percent`` % of all shingles of either.
+
     A component is named by its smallest id. Texts that are null, empty or without words
     are linked with nothing, nor are rows with a null id, whose component is null. Rows
     that repeat an id are each returned and share that id's component.
     """
-    profiles = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_profiles, PROFILE), "profiles")
+    profiles = stored(_profiles(docs, percent), "profiles")
     usable = profiles.where("doc_id is not null and digest is not null")
     distinct = usable.groupBy("digest").agg(F.min("doc_id").alias("first"))
     first = usable.join(distinct.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
@@ -142,12 +161,12 @@ def group_copies(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.min_by("n", "doc_id").alias("hub_n"), F.max("doc_id").alias("last"))
     buckets = stored(members.join(shared.where("hub < last").drop("last"), ["band", "key"]), "buckets")
 
-    tried = stored(buckets.where(F.col("doc_id") != F.col("hub")).where(_size_fits("n", "hub_n")).select(
+    tried = stored(buckets.where(F.col("doc_id") != F.col("hub")).where(_size_fits("n", "hub_n", percent)).select(
         F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     needed = stored(buckets.select("doc_id").distinct(), "candidates")
     sets = stored(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long"), _shingles("text").alias("shingles")), "shingles")
-    links = stored(_confirmed(tried, sets), "links")
-    links = links.union(_links_between_groups(buckets, tried, connected_components(links), sets))
+    links = stored(_confirmed(tried, sets, percent), "links")
+    links = links.union(_links_between_groups(buckets, tried, connected_components(links), sets, percent))
 
     same = usable.join(distinct, "digest").where(F.col("doc_id") != F.col("first")).select("first", "doc_id")
     groups = connected_components(links.union(same))
@@ -156,7 +175,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between candidates that the first comparisons left in different groups.
 
     Shingles are put in one order for all texts, the rarest first. If the first shingle that
@@ -174,20 +193,20 @@ def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFram
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
     ranked = parts.join(common, F.col("shingle") == F.col("s"), "left").withColumn("left", F.col("n") - rank + 1)
     # Shingles that no other text has take their rank but can't be shared.
-    ranked = stored(ranked.where("s is not null").where(100 * F.col("left") >= PERCENT * F.col("n")).drop("s", "count"), "rare-shingles")
+    ranked = stored(ranked.where("s is not null").where(100 * F.col("left") >= percent * F.col("n")).drop("s", "count"), "rare-shingles")
     stray = ranked.where("stray").select("shingle", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("own").alias("ob"), F.col("left").alias("lb"))
-    enough = (100 + PERCENT) * F.least("left", "lb") >= PERCENT * (F.col("n") + F.col("nb"))
+    enough = (100 + percent) * F.least("left", "lb") >= percent * (F.col("n") + F.col("nb"))
     pairs = ranked.join(stray, "shingle").where((F.col("own") != F.col("ob")) & enough)
     pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    return _confirmed(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets)
+    return _confirmed(stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), sets, percent)
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group, that with the smallest id, with its columns as they were.
 
     Rows that repeat an id are copies too: one of them stays.
     """
-    groups = group_copies(docs)
+    groups = group_copies(docs, percent)
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
     gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
     kept = docs.join(gone, "doc_id", "left_anti")
