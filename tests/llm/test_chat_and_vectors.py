@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from wreckon.llm.chat_tree import escape, format_conversations, read_turns, unescape
+from wreckon.llm.chat_tree import LEAVES, escape, format_conversations, read_turns, unescape
 from wreckon.llm.cover_tree import link_vectors
 from wreckon.llm.graph import connected_components
 
@@ -35,6 +35,21 @@ def test_conversations_survive_the_tree(spark):
     assert sum(t["text"].count("hello") for t in trees) == 1
 
 
+def test_large_trees_are_cut_where_conversations_part(spark):
+    # Made-up conversations with one first turn: most part at once, 50 after ten more turns, and many only at their end.
+    talks = [["prompt", f"other {k}"] for k in range(3 * LEAVES)] + [["prompt"]]
+    talks += [["prompt", *(f"deep {j}." for j in range(10)), f"end {k}"] for k in range(50)]
+    talks += [["prompt", "long.", "longer.", f"last {k}"] for k in range(2 * LEAVES)]
+    rows = [(k, j, "user", text) for k, talk in enumerate(talks) for j, text in enumerate(talk)]
+    trees, leaves = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    trees = trees.collect()
+    assert sorted(leaf["leaf"] for t in trees for leaf in t["leaves"]) == sorted(r["leaf"] for r in leaves.collect())
+    assert max(len(t["leaves"]) for t in trees) < 2 * LEAVES
+    times = lambda text: sum(t["text"].count(f"\n{text}</turn>") for t in trees)
+    assert [times(f"deep {j}.") for j in range(10)] == [1] * 10
+    assert times("longer.") == 2 and times("prompt") == len(trees) <= 6
+
+
 @pytest.mark.parametrize("text", ["", "\\", "<turn>", "\\l<\\\\l", "a\nb"])
 def test_escape_is_reversible(text):
     assert unescape(escape(text)) == text and "<" not in escape(text)

@@ -5,6 +5,9 @@ first as one text. Each node carries the position its first character has in its
 conversation, and the intervals of the text that it may attend to: its ancestors and itself.
 Training on such a text equals training on every conversation alone. Places count
 characters, so any tokenizer that reports offsets can carry them over to its tokens.
+
+A tree of too many conversations is cut where they part: those that go on alike stay together,
+and only the turns above the cut are written once per tree.
 """
 
 from __future__ import annotations
@@ -12,19 +15,23 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_hexdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from wreckon.llm.store import stored
 
 OPEN, CLOSE = "<turn>", "</turn>\n"
 TURN = re.compile(r"<turn>([^\n<]*)\n([^<]*)</turn>\n")
 LEARNT_ROLE = "assistant"
-# Distinct conversations per tree; more with the same first turn make several trees.
+# Distinct conversations that begin alike and are never parted. More of them make several
+# trees, each of less than twice as many.
 LEAVES = 500
+TREES_AT_ONCE = 20  # trees filled by one task, about
 
 
 def escape(text: str) -> str:
@@ -45,7 +52,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-CONVERSATION = "conv_id long, leaf string, root string, turns array<struct<role: string, text: string>>"
+CONVERSATION = "conv_id long, leaf string, root string, starts array<long>, turns array<struct<role: string, text: string>>"
 TREE = (
     "text string, nodes array<struct<start: int, end: int, parent: int, position: int,"
     " learnt: array<struct<start: int, end: int>>, attends: array<struct<start: int, end: int>>>>,"
@@ -54,7 +61,7 @@ TREE = (
 
 
 def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation, with names of its first turn and of all of its turns."""
+    """One row per conversation, with names of its first turn, of all of its turns and of each start of it."""
 
     def named(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -62,8 +69,10 @@ def _conversations(turns: DataFrame) -> DataFrame:
             for conv_id, found in zip(frame["conv_id"], frame["turns"]):
                 pairs = [(t["role"], t["text"]) for t in found]
                 name = [xxh3_128_hexdigest(repr(p).encode()) for p in (pairs, pairs[0])]
-                rows.append((conv_id, *name, [{"role": r, "text": t} for r, t in pairs]))
-            out = pd.DataFrame(rows, columns=["conv_id", "leaf", "root", "turns"])
+                starts = list(accumulate(pairs, lambda above, p: xxh3_64_intdigest(repr(p).encode(), above), initial=0))[1:]
+                starts = np.array(starts, np.uint64).view(np.int64)
+                rows.append((conv_id, *name, starts, [{"role": r, "text": t} for r, t in pairs]))
+            out = pd.DataFrame(rows, columns=["conv_id", "leaf", "root", "starts", "turns"])
             yield out.astype({"conv_id": "Int64"})
 
     turn = F.struct(
@@ -106,6 +115,30 @@ def _tree(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"text": ["".join(parts)], "nodes": [nodes], "leaves": [leaves]})
 
 
+def _parted(every: DataFrame) -> DataFrame:
+    """``leaf`` and ``part`` of the conversations whose first turn begins more than LEAVES.
+
+    Each is cut below its longest start that more than LEAVES distinct conversations share.
+    Those that also share the next turn form a branch. Branches below one cut are put
+    together, whole, until a tree is full; a conversation that ends at the cut is one too.
+    """
+    ways = every.groupBy("leaf").agg(F.first("starts").alias("starts"))
+    step = F.transform("starts", lambda start, k: F.struct(
+        k.alias("depth"), start.alias("start"), F.coalesce(F.get("starts", k + 1), start).alias("branch")))
+    steps = stored(ways.select("leaf", F.inline(step)), "starts")
+    large = stored(steps.groupBy("start").count().where(F.col("count") > LEAVES).select("start"), "large-starts")
+    cuts = steps.join(large, "start").groupBy("leaf").agg(F.max(F.struct("depth", "start", "branch")).alias("cut"))
+    cuts = stored(cuts.select("leaf", "cut.start", "cut.branch"), "cuts")
+
+    branches = cuts.groupBy("start", "branch").agg(F.count("*").alias("n"))
+    below = branches.groupBy("start").agg(F.sum("n").alias("below"))
+    share = F.pmod(F.xxhash64("branch"), F.ceil(F.col("below") / (LEAVES * TREES_AT_ONCE)))
+    branches = branches.join(below, "start").withColumn("share", share)
+    before = F.sum("n").over(Window.partitionBy("start", "share").orderBy("branch")) - F.col("n")
+    part = F.concat_ws(" ", "start", "share", F.floor(before / LEAVES))
+    return cuts.join(branches.select("start", "branch", part.alias("part")), ["start", "branch"]).select("leaf", "part")
+
+
 def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Trees of all conversations, and the leaf that each conversation ends at.
 
@@ -120,8 +153,7 @@ def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     every = _conversations(turns)
     distinct = every.groupBy("leaf").agg(F.first("root").alias("root"), F.first("turns").alias("turns"))
-    sizes = stored(every.groupBy("root").agg(F.count_distinct("leaf").alias("n")), "first-turns")
-    parted = distinct.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("leaf"), F.ceil(F.col("n") / LEAVES)))
+    parted = distinct.join(stored(_parted(every), "parts"), "leaf", "left").fillna("", ["part"])
     trees = parted.repartition("root", "part").groupBy("root", "part").applyInPandas(_tree, TREE)
     return stored(trees, "chat-trees"), every.select("conv_id", "leaf")
 
