@@ -106,8 +106,12 @@ def category_rates(incidents: DataFrame, key: str, cfg: ReportConfig, period: st
     Exposure is computed statewide before any county is chosen, and only categories
     with exposure in a year of the period get rows.
     """
+    return category_rates_from_base(shared_category_base(incidents, key, cfg), key, cfg, period)
+
+
+def category_rates_from_base(base: DataFrame, key: str, cfg: ReportConfig, period: str) -> DataFrame:
+    """:func:`category_rates` of one more period from a base made once."""
     in_p = F.col("year").isin(cfg.years_of(period))
-    base = shared_category_base(incidents, key, cfg)
     # Conditional sums rather than a filter: a period filter would be pushed into this
     # branch's copy of ``base`` and stop Spark from reusing one shuffle for both branches.
     days = exposure_from_base(base, key).groupBy(key).agg(
