@@ -51,3 +51,12 @@ def day_type(is_holiday: Column, weekend: Column) -> Column:
 def level_ordinal(value: Column, levels: list[str]) -> Column:
     """1-based position of ``value`` in ``levels``; NULL when it is not a level."""
     return F.nullif(F.array_position(F.array(*[F.lit(v) for v in levels]), value), F.lit(0)).cast("int")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one zoneless time to another, whatever the session time zone."""
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    return F.date_diff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + of_day(end) - of_day(start)

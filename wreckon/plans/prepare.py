@@ -38,18 +38,22 @@ TIE_BREAK = [
 ]
 
 
-def delivery_order() -> list[Column]:
-    """Latest first: greatest ``ingested_at``, then greatest ``source_file``, then content."""
+def delivery_order(carry: list[str] | None = None) -> list[Column]:
+    """Latest first: greatest ``ingested_at``, then greatest ``source_file``, then content,
+    that of the carried columns included."""
+    content = [*TIE_BREAK, *[c for c in carry or [] if c not in (*TIE_BREAK, "ingested_at", "source_file")]]
     return [
         F.col("ingested_at").desc_nulls_last(),
         F.col("source_file").desc_nulls_last(),
-        *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
+        *[F.col(c).asc_nulls_first() for c in content],
     ]
 
 
-def latest_deliveries(raw: DataFrame, keys: tuple[str, ...] = ("state", "id")) -> DataFrame:
+def latest_deliveries(
+    raw: DataFrame, keys: tuple[str, ...] = ("state", "id"), carry: list[str] | None = None
+) -> DataFrame:
     """Each id's latest delivery within its state (see :func:`delivery_order`)."""
-    w = Window.partitionBy(*keys).orderBy(*delivery_order())
+    w = Window.partitionBy(*keys).orderBy(*delivery_order(carry))
     return raw.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -121,11 +125,11 @@ def enrich(
     )
 
 
-def split_latest(raw: DataFrame, state: str | None) -> DataFrame:
+def split_latest(raw: DataFrame, state: str | None, carry: list[str] | None = None) -> DataFrame:
     """Latest delivery per id of one state (all states for ``None``) with its
     ``_reason`` (NULL when valid)."""
     scoped = raw if state is None else raw.where(F.col("state") == state)
-    latest = latest_deliveries(scoped)
+    latest = latest_deliveries(scoped, carry=carry)
     return latest.withColumn("_reason", invalid_reason(latest))
 
 
@@ -142,7 +146,7 @@ def prepare_incidents(
     ``carry`` names raw columns to keep beside the incident columns (for example the
     delivery version or model features).
     """
-    latest = split_latest(raw, state)
+    latest = split_latest(raw, state, carry)
     valid = latest.where(F.col("_reason").isNull()).drop("_reason")
     return enrich(
         valid, event_code_table(code_pages), holiday_calendar(holiday_dates), weather_classes, carry

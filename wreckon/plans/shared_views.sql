@@ -68,7 +68,7 @@ latest AS (
     ORDER BY ingested_at DESC NULLS LAST, source_file DESC NULLS LAST, start_time ASC NULLS FIRST,
              severity ASC NULLS FIRST, county ASC NULLS FIRST, city ASC NULLS FIRST, street ASC NULLS FIRST,
              tmc ASC NULLS FIRST, weather_condition ASC NULLS FIRST, start_lng ASC NULLS FIRST,
-             start_lat ASC NULLS FIRST) = 1
+             start_lat ASC NULLS FIRST, end_time ASC NULLS FIRST) = 1
 ),
 incidents_all AS (
   SELECT l.id, l.state, l.county, l.city, l.street, l.severity, l.tmc, c.event_description,
