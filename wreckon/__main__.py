@@ -21,7 +21,9 @@ MODULES = [
     "wreckon.plans.prepare", "wreckon.plans.maintenance", "wreckon.plans.dimensions",
     "wreckon.plans.demographics", "wreckon.plans.rates", "wreckon.plans.conditions",
     "wreckon.plans.temporal", "wreckon.plans.spatial", "wreckon.plans.quality",
-    "wreckon.plans.browse", "wreckon.plans.model", "wreckon.streaming.incident_stream",
+    "wreckon.plans.browse", "wreckon.plans.browse_index", "wreckon.plans.placement",
+    "wreckon.plans.secondary", "wreckon.plans.durations", "wreckon.plans.forecast",
+    "wreckon.plans.dashboard", "wreckon.plans.model", "wreckon.streaming.incident_stream",
 ]
 
 
