@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wreckon.llm.store import keep_batches_small, read_table, stored
 
 # Bytes of the first prefixes; each level doubles them.
-FIRST_PREFIX = 4
+FIRST_PREFIX = 8
 # Ends a complete term, so that it is told apart from longer terms that start with it.
 END = b"\0"
 # A sieve is a bit per hashed prefix. It has this size whatever the vocabulary; when it fills
