@@ -17,6 +17,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
     "", " \n\t", "don't I'LL we've 's 'sfoo ''s .'s 5's o'clock", "<|endoftext|>a<|startoftext|><|endoftext|>",
     "A<|EndOfText|>'s's're''s", "café café İstanbul Σσς", " a　b ", "x\u0000y\u001cz é\u0000",
+    "It's 5. x)). é., 3,4 c. ½. I'll, ΑΣ. İ. '", "a.b.,c!! (x)*** don't!", "<|endoftext|>. A\x1cb",
     "12½²٣ a1b2", "漢字カガ \U0001f600\U0001f600", "a" * 5000, "ab" * 3000,
 ]
 

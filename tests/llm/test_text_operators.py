@@ -166,12 +166,6 @@ def test_packing_is_a_round_trip(odd_docs, tokenizer_file):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]]
 
 
-def test_encoder_equals_the_tokenizer(tokenizer_file):
-    encode, tokenizer = packing.WordEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-    for text in ["It's 5. x)). é., 3,4 c. ½. I'll, ΑΣ. İ. '", "a.b.,c!! (x)*** don't!", "<|endoftext|>. A\x1cb", ""]:
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def test_differencing_balances_windows():
     lengths = np.minimum(np.random.default_rng(0).exponential(800, 600).astype(int) + 1, 4095)  # as documents have them
     windows = packing.pack(lengths, 4096)

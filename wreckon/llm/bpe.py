@@ -267,7 +267,7 @@ def encoder(tokenizer_file: str) -> PairEncoder:
     return _encoders[tokenizer_file]
 
 
-def _groups(texts: list[bytes | None]) -> Iterator[slice]:
+def text_groups(texts: list[bytes | None]) -> Iterator[slice]:
     """Neighbouring texts of about :data:`GROUP_BYTES` together; a longer text is alone."""
     first, size = 0, 0
     for k, text in enumerate(texts):
@@ -291,7 +291,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         codec = encoder(tokenizer_file)
         for frame in frames:
             texts = frame["text"].tolist()
-            for part in _groups(texts):
+            for part in text_groups(texts):
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[part].astype("Int64"), "ids": codec.encode(texts[part])})
 
     keep_batches_small(docs.sparkSession)
@@ -306,7 +306,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         codec = encoder(tokenizer_file)
         for frame in frames:
             ids = frame["ids"].tolist()
-            for part in _groups(ids):
+            for part in text_groups(ids):
                 texts = [codec.decode(i or b"") for i in ids[part]]
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[part].astype("Int64"), "ids": ids[part], "text": texts})
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,17 +19,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from wreckon.llm.bpe import encoder, text_groups
 from wreckon.llm.store import keep_batches_small, read_table
-from wreckon.llm.text import words
 
 WINDOW = 4096
 END_ID = 2
 # Windows packed at once: more waste less padding, at more memory and time per task.
 WINDOWS_AT_ONCE = 128
-REMEMBERED_WORDS = 300_000
-ENDINGS = ".,!?;:*&%$#"
 
 
 def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
@@ -79,62 +75,6 @@ def pack(lengths: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers, with known words remembered.
-
-    Words are encoded once and looked up afterwards, which is several times faster than
-    encoding whole texts; punctuation that ends a word is looked up apart from it. This needs
-    a tokenizer that drops white space and never joins tokens across it, or across a letter
-    and a punctuation mark. Any other one is refused.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        whole, *apart = self._encode(["one \n two.,", "one", "two", ".,"])
-        if whole != b"".join(apart):
-            raise ValueError(f"{tokenizer_file}: its tokens reach across words")
-
-    def _encode(self, items: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(items, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
-
-    def _learn(self, new: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:  # words not met again by the next time are forgotten
-            self.known, self.older = {}, self.known
-        parts, missing = {}, set()
-        for word in new:
-            if word in self.older:
-                self.known[word] = self.older[word]
-                continue
-            text = word.decode()
-            stem = text.rstrip(ENDINGS)
-            parts[word] = (stem, text[len(stem) :]) if stem[-1:].lower()[-1:].isalnum() else (text, "")
-            missing.update(p for p in parts[word] if p and p.encode() not in self.known)
-        order = list(missing)
-        self.known.update(zip((p.encode() for p in order), self._encode(order)))
-        for word, (stem, ending) in parts.items():
-            self.known[word] = self.known[stem.encode()] + (self.known[ending.encode()] if ending else b"")
-
-    def __call__(self, text: str | None) -> bytes:
-        items = words(text)
-        if new := set(items).difference(self.known):
-            self._learn(new if len(self.known) <= REMEMBERED_WORDS else set(items))
-        return b"".join(map(self.known.__getitem__, items))
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    if tokenizer_file not in _encoders:
-        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
-
-
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -151,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        codec, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         pieces, waiting = [], 0
 
@@ -167,10 +107,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
             pieces, waiting = [], 0
             return frame(rows)
 
+        def encoded(docs_read: pd.DataFrame) -> Iterator[tuple]:
+            texts = docs_read["text"].tolist()
+            for part in text_groups(texts):
+                yield from zip(docs_read["doc_id"].iloc[part], codec.encode(texts[part]))
+
         for docs_read in frames:
             whole = []
-            for doc_id, text in zip(docs_read["doc_id"], docs_read["text"]):
-                ids = encode(text) + end
+            for doc_id, ids in encoded(docs_read):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     part = ids[4 * start : 4 * (start + window)]
@@ -194,7 +139,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
         return out.astype({"doc_id": "Int64"})
 
     keep_batches_small(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(batches, PIECES)
+    text = F.col("text").cast("binary").alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text).mapInPandas(batches, PIECES)
 
 
 def packing_report(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
