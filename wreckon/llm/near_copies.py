@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from wreckon.llm.graph import connected_components
-from wreckon.llm.store import read_table, stored
+from wreckon.llm.store import read_table, stored, tidy
 from wreckon.llm.text import mix, shingle_set
 
 PERCENT = 85  # linked: 100 * intersection >= percent * union, if no other limit is given
 COMPONENTS = 144
 MISSED = 1 / 60_000
-SHINGLES_AT_ONCE = 100_000
+SHINGLES_AT_ONCE = 50_000
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -111,7 +111,7 @@ def _profiles(docs: DataFrame, percent: int) -> DataFrame:
                     ids, sets, held = [], [], 0
             yield rows(ids, sets)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(profiled, PROFILE)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(tidy(profiled), PROFILE)
 
 
 def _digest(shingles: np.ndarray) -> bytes:

@@ -20,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wreckon.llm.bpe import encoder, text_groups
-from wreckon.llm.store import keep_batches_small, read_table
+from wreckon.llm.bpe import PairEncoder, text_groups
+from wreckon.llm.store import keep_batches_small, read_table, tidy
 
 WINDOW = 4096
 END_ID = 2
@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
     """
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec, end = encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        codec, end = PairEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         pieces, waiting = [], 0
 
@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
 
     keep_batches_small(docs.sparkSession)
     text = F.col("text").cast("binary").alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInPandas(batches, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), text).mapInPandas(tidy(batches), PIECES)
 
 
 def packing_report(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wreckon.llm.store import read_table, stored, unused_name
+from wreckon.llm.store import read_table, stored, tidy, unused_name
 from wreckon.llm.text import hash_words, mix
 
 MIN_WORDS = 50
@@ -86,7 +86,7 @@ def _runs(docs: DataFrame) -> DataFrame:
         })
 
     texts = docs.select(_order("doc_id").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
-    return texts.mapInPandas(found, "name long, doc_id long, version long, first int, last int")
+    return texts.mapInPandas(tidy(found), "name long, doc_id long, version long, first int, last int")
 
 
 def _order(doc_id: str):

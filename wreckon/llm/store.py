@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckon.session import fresh_folder
@@ -23,6 +26,22 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(setting, ROWS_PER_BATCH)
 
 
+def tidy(task: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable:
+    """A ``mapInPandas`` function that gives its memory back to the system once a task is done.
+
+    Spark keeps several Python workers per core for later stages. What each of them once needed
+    would otherwise stay taken, and add up over the stages of a pipeline.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from task(frames)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     keep_batches_small(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
