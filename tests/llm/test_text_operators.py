@@ -146,6 +146,12 @@ def test_targets_and_mix(spark):
     assert sorted(taken) == sorted(r["doc_id"] for r in mixing.mix_sources(docs.repartition(7)).collect())
 
 
+def test_near_copies_when_the_last_document_fills_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SHINGLES_AT_ONCE", 1)
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(6)], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()) == [0, 2, 4]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -109,7 +109,8 @@ def _profiles(docs: DataFrame, percent: int) -> DataFrame:
                 if held >= SHINGLES_AT_ONCE:
                     yield rows(ids, sets)
                     ids, sets, held = [], [], 0
-            yield rows(ids, sets)
+            if ids:
+                yield rows(ids, sets)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(tidy(profiled), PROFILE)
 
