@@ -90,6 +90,32 @@ def test_repeated_passages_are_cut_from_later_texts(spark):
     assert out[3] == line[4]
 
 
+def lines_left(texts: list[str], least: int) -> list[str]:
+    """Texts after a plain comparison of every suffix with every earlier one."""
+    lines = [(d, t.split("\n")) for d, t in enumerate(texts)]
+    suffixes = [(d, k, of[k:]) for d, of in lines for k in range(len(of))]
+    gone = set()
+    for n, (d, k, suffix) in enumerate(suffixes):
+        for _, _, earlier in suffixes[:n]:
+            common = next((m for m, (x, y) in enumerate(zip(suffix, earlier)) if x != y), min(len(suffix), len(earlier)))
+            if sum(len(line.split()) for line in suffix[:common]) >= least:
+                gone |= {(d, k + m) for m in range(common)}
+    return ["\n".join(line for k, line in enumerate(of) if (d, k) not in gone) for d, of in lines]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_lines_match_all_pairs_of_suffixes(spark, seed):
+    """Random sequences over few lines, short ones among them, so that runs overlap and nest."""
+    pick = random.Random(seed)
+    lines = [" ".join(prose(k, pick.choice([1, 2, 9, 20]))) for k in range(7)]
+    stretch = [pick.choice(lines) for _ in range(70)]
+    texts = ["\n".join(pick.choice(lines) for _ in range(pick.randrange(1, 25))) for _ in range(25)]
+    texts += ["\n".join(["start", *stretch[a : a + 45], "end"]) for a in (0, 9, 20)] + [texts[3]]
+    out = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(frame(spark, texts)).collect()}
+    want = lines_left(texts, repeated_lines.MIN_WORDS)
+    assert want != texts and [out[k] for k in range(len(texts))] == want
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_copies_match_brute_force(spark, percent):
     pick = random.Random(5)
