@@ -16,13 +16,13 @@ import corpus_pipeline
 from wreckon.llm import compression, host_rules, katz, mixing, near_copies, packing, personal_data, repeated_lines
 from wreckon.llm.text import run_hashes, shingle_set
 
-SCHEMA = "doc_id long, text string, source string, n_chars long, Size string, place string"
+SCHEMA = "doc_id long, text string, source string, n_chars long, Size string, place string, `a.b` string, gone string, bad_host string"
 
 
 def frame(spark, texts, ids=None, sources=None):
     """Documents with columns whose names the operators might use themselves."""
     rows = [
-        (i if ids is None else ids[i], t, sources[i] if sources else f"s{i % 3}", None, "kept", None) for i, t in enumerate(texts)
+        (i if ids is None else ids[i], t, sources[i] if sources else f"s{i % 3}", None, "kept", None, None, None, None) for i, t in enumerate(texts)
     ]
     return spark.createDataFrame(rows, SCHEMA)
 
@@ -76,6 +76,17 @@ def test_strict_limits_only_on_a_bad_host(spark):
     assert 60 in kept and 61 not in kept and 262 in kept and not kept & set(range(60))
 
 
+def test_host_prior_is_recovered(spark):
+    """Hosts whose failure rates come from a beta distribution with a weight of 2 + 6."""
+    pick = np.random.default_rng(5)
+    rates = pick.beta(2, 6, 6000)
+    rows = [(str(h), (10 if fails else 100, 0, 0, 0, 0)) for h, rate in enumerate(rates) for fails in pick.random(8) < rate]
+    schema = "source string, m struct<n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long>"
+    host = host_rules.host_rates(spark.createDataFrame(rows, schema), "source", "m").where("failed = 8 or failed = 0").first()
+    weight = (host["failed"] - host["rate"] * host["n"]) / (host["rate"] - host["common"])
+    assert abs(host["common"] - 0.25) < 0.01 and abs(weight - 8) < 0.8
+
+
 def test_repeated_passages_are_cut_from_later_texts(spark):
     line = [" ".join(prose(10 + k, 20)) for k in range(6)]
     texts = [

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wreckon.llm.store import read_table, stored, unused_name
+from wreckon.llm.store import own_columns, read_table, stored, unused_name
 from wreckon.llm.text import hash_words, run_hashes, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -36,8 +36,8 @@ class Limits:
 
 STANDARD = Limits()
 STRICT = Limits(min_words=40, repeat_percent=15, symbol_percent=5)
-# A host whose shrunk failure rate is above this has to meet the strict limits.
-HOST_LIMIT = 0.5
+# A host has to meet the strict limits if the odds of failing there are this many times the common odds.
+HOST_ODDS = 3
 
 
 def measure(text: str | None) -> tuple[int, int, int, int, int]:
@@ -80,7 +80,7 @@ def _fails(m: str, limits: Limits) -> Column:
 
 
 def host_rates(measured: DataFrame, host: str, m: str) -> DataFrame:
-    """Documents, failures and shrunk failure rate per host.
+    """Documents, failures, shrunk failure ``rate`` and the ``common`` rate per host.
 
     The beta prior's mean is the share of failures over all documents; its weight comes
     from how much hosts differ beyond chance (method of moments). Hosts that differ no
@@ -96,22 +96,26 @@ def host_rates(measured: DataFrame, host: str, m: str) -> DataFrame:
         F.sum(F.col("failed") * F.col("failed") / F.col("n")).alias("between"),
     ).first()
     if not total["docs"]:
-        return per_host.withColumn("rate", F.lit(0.0))
+        return per_host.withColumns({"rate": F.lit(0.0), "common": F.lit(0.0)})
     docs, hosts, mean = total["docs"], total["hosts"], total["mean"]
     chance = mean * (1 - mean)
     spread = total["between"] - docs * mean * mean - (hosts - 1) * chance
-    share = spread / max(docs - total["squares"] / docs, 1e-9) / chance if chance and hosts > 1 else 0.0
-    weight = 1 / min(max(share, 1e-6), 1.0)
-    return per_host.withColumn("rate", (F.col("failed") + weight * mean) / (F.col("n") + weight))
+    # The share of a document's variance that its host explains; hosts of one document tell nothing about it.
+    room = chance * (docs - total["squares"] / docs - (hosts - 1))
+    share = spread / room if room > 1e-9 else 0.0
+    weight = 1 / min(max(share, 1e-6), 1.0) - 1
+    rate = (F.col("failed") + weight * mean) / (F.col("n") + weight)
+    return per_host.withColumns({"rate": rate, "common": F.lit(float(mean))})
 
 
 def _judged(measured: DataFrame, rates: DataFrame, host: str, m: str, kept: str) -> DataFrame:
     """Add the verdict ``kept`` to documents with their measures."""
-    bad = stored(rates.where(F.col("rate") > HOST_LIMIT).select("host"), "bad-hosts")
-    bad = bad.select(F.col("host").alias("__bad_host"), F.lit(True).alias("__is_bad"))
-    joined = measured.join(bad, measured[host].eqNullSafe(bad["__bad_host"]), "left")
-    strict = F.coalesce("__is_bad", F.lit(False)) & _fails(m, STRICT)
-    return joined.withColumn(kept, ~_fails(m, STANDARD) & ~strict).drop("__bad_host", "__is_bad")
+    stands_out = F.col("rate") * (1 - F.col("common")) > HOST_ODDS * F.col("common") * (1 - F.col("rate"))
+    name, is_bad = unused_name(measured, "bad_host"), unused_name(measured, "is_bad")
+    bad = stored(rates.where(stands_out).select(F.col("host").alias(name), F.lit(True).alias(is_bad)), "bad-hosts")
+    joined = measured.join(bad, F.col(host).eqNullSafe(F.col(name)), "left")
+    strict = F.coalesce(is_bad, F.lit(False)) & _fails(m, STRICT)
+    return joined.withColumn(kept, ~_fails(m, STANDARD) & ~strict).drop(name, is_bad)
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -124,7 +128,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     m, kept = unused_name(docs, "measures"), unused_name(docs, "passes")
     measured = docs.withColumn(m, measures("text"))
     rates = host_rates(measured.select(host, m), host, m)
-    return _judged(measured, rates, host, m, kept).where(kept).select(*docs.columns)
+    return _judged(measured, rates, host, m, kept).where(kept).select(*own_columns(docs))
 
 
 def host_rule_report(spark: SparkSession, folder: str) -> DataFrame:

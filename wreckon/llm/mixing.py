@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from wreckon.llm.store import read_table, stored, unused_name
+from wreckon.llm.store import own_columns, read_table, stored, unused_name
 from wreckon.llm.text import words
 
 WEIGHTS = (5, 2, 1)
@@ -162,7 +162,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     taken = sized.join(rules.select(F.struct(*rules.columns).alias(of)), F.col("source").eqNullSafe(F.col(f"{of}.source")))
     times = _copies(F.col(place), F.col(size), F.col(f"{of}.copies"), F.col(f"{of}.rules"))
     taken = taken.where(F.col(size) > 0).withColumn(size, times).where(F.col(size) > 0)
-    return taken.withColumn(place, F.explode(F.sequence(F.lit(1), size))).select(*docs.columns)
+    return taken.withColumn(place, F.explode(F.sequence(F.lit(1), size))).select(*own_columns(docs))
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from wreckon.llm.graph import connected_components
-from wreckon.llm.store import read_table, stored, tidy
+from wreckon.llm.store import own_columns, read_table, stored, tidy
 from wreckon.llm.text import mix, shingle_set
 
 PERCENT = 85  # linked: 100 * intersection >= percent * union, if no other limit is given
@@ -213,9 +213,9 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     kept = docs.join(gone, "doc_id", "left_anti")
     repeated = stored(repeated, "repeated-ids")
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
+        return kept.select(*own_columns(docs))
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once.select(*docs.columns))
+    return kept.join(repeated, "doc_id", "left_anti").select(*own_columns(docs)).union(once.select(*own_columns(docs)))
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh3_128_digest
 
-from wreckon.llm.store import read_table, stored, tidy, unused_name
+from wreckon.llm.store import own_columns, read_table, stored, tidy, unused_name
 
 MIN_WORDS = 50
 LINES_AT_ONCE = 200_000
@@ -184,7 +184,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     of, version, gone = (unused_name(docs, name) for name in ("of", "version", "gone"))
     spans = repeated_runs(docs).toDF(of, version, gone).hint("merge")  # as large as the corpus has it, so never broadcast
     joined = docs.join(spans, (_order("doc_id") == F.col(of)) & (F.xxhash64("text") == F.col(version)), "left")
-    return joined.select(*(_without("text", gone).alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    return joined.select(*(_without("text", gone).alias(c) if c == "text" else own for c, own in zip(docs.columns, own_columns(docs))))
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wreckon.session import fresh_folder
 
@@ -88,3 +89,8 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def own_columns(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` by name, to select from a frame that has more. Names may hold dots."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
