@@ -6,8 +6,9 @@ conversation, and the intervals of the text that it may attend to: its ancestors
 Training on such a text equals training on every conversation alone. Places count
 characters, so any tokenizer that reports offsets can carry them over to its tokens.
 
-A tree of too many conversations is cut where they part: those that go on alike stay together,
-and only the turns above the cut are written once per tree.
+A tree of too many conversations is cut where they part: those that go on alike stay together.
+The turns above the cut are its trunk. Each of them is written once, as a text of its own, which
+all trees above it refer to.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ import re
 from collections.abc import Iterator
 from itertools import accumulate
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
+from xxhash import xxh3_128_digest, xxh3_128_hexdigest
 
 from wreckon.llm.store import stored
 
@@ -52,16 +52,27 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-CONVERSATION = "conv_id long, leaf string, root string, starts array<long>, turns array<struct<role: string, text: string>>"
+def _marked(role: str, text: str) -> tuple[str, str, str]:
+    """A formatted turn in three parts: up to its text, the text, and the end."""
+    return f"{OPEN}{escape_role(role)}\n", escape(text), CLOSE
+
+
+CONVERSATION = (
+    "conv_id long, leaf string, root string, starts array<binary>, ends array<long>,"
+    " turns array<struct<role: string, text: string>>"
+)
 TREE = (
-    "text string, nodes array<struct<start: int, end: int, parent: int, position: int,"
+    "start binary, trunk array<binary>, text string, nodes array<struct<start: int, end: int, parent: int, position: int,"
     " learnt: array<struct<start: int, end: int>>, attends: array<struct<start: int, end: int>>>>,"
     " leaves array<struct<leaf: string, node: int>>"
 )
 
 
 def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation, with names of its first turn, of all of its turns and of each start of it."""
+    """One row per conversation, with names of its first turn, of all of its turns and of each start of it.
+
+    ``ends`` has the length of each start once it is formatted.
+    """
 
     def named(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -69,10 +80,10 @@ def _conversations(turns: DataFrame) -> DataFrame:
             for conv_id, found in zip(frame["conv_id"], frame["turns"]):
                 pairs = [(t["role"], t["text"]) for t in found]
                 name = [xxh3_128_hexdigest(repr(p).encode()) for p in (pairs, pairs[0])]
-                starts = list(accumulate(pairs, lambda above, p: xxh3_64_intdigest(repr(p).encode(), above), initial=0))[1:]
-                starts = np.array(starts, np.uint64).view(np.int64)
-                rows.append((conv_id, *name, starts, [{"role": r, "text": t} for r, t in pairs]))
-            out = pd.DataFrame(rows, columns=["conv_id", "leaf", "root", "starts", "turns"])
+                starts = list(accumulate(pairs, lambda above, p: xxh3_128_digest(above + repr(p).encode()), initial=b""))[1:]
+                ends = list(accumulate(sum(map(len, _marked(*p))) for p in pairs))
+                rows.append((conv_id, *name, starts, ends, [{"role": r, "text": t} for r, t in pairs]))
+            out = pd.DataFrame(rows, columns=["conv_id", "leaf", "root", "starts", "ends", "turns"])
             yield out.astype({"conv_id": "Int64"})
 
     turn = F.struct(
@@ -83,9 +94,8 @@ def _conversations(turns: DataFrame) -> DataFrame:
     return stored(rows.mapInPandas(named, CONVERSATION), "conversations")
 
 
-def _tree(rows: pd.DataFrame) -> pd.DataFrame:
-    """Write one tree depth first; its conversations are sorted, so that each node's are together."""
-    paths = sorted(([(t["role"], t["text"]) for t in turns], leaf) for turns, leaf in zip(rows["turns"], rows["leaf"]))
+def _written(before: int, paths: list[tuple[list[tuple[str, str]], str]]) -> tuple[str, list[dict], list[dict]]:
+    """Text, nodes and leaves of sorted conversations, depth first, after ``before`` characters of trunk."""
     parts, nodes, leaves, length = [], [], [], 0
     above: list[tuple[tuple[str, str], int]] = []  # turns and nodes on the way to the last leaf
     for path, leaf in paths:
@@ -95,48 +105,74 @@ def _tree(rows: pd.DataFrame) -> pd.DataFrame:
         del above[shared:]
         for role, text in path[shared:]:
             parent = nodes[above[-1][1]] if above else None
-            head, body = f"{OPEN}{escape_role(role)}\n", escape(text)
-            start, end = length, length + len(head) + len(body) + len(CLOSE)
+            head, body, close = _marked(role, text)
+            start, end = length, length + len(head) + len(body) + len(close)
             attends = [dict(part) for part in parent["attends"]] if parent else []
             if attends and attends[-1]["end"] == start:
                 attends[-1]["end"] = end
             else:
                 attends.append({"start": start, "end": end})
-            learnt = [{"start": start + len(head), "end": end - len(CLOSE)}] if role == LEARNT_ROLE else []
-            position = parent["position"] + parent["end"] - parent["start"] if parent else 0
+            learnt = [{"start": start + len(head), "end": end - len(close)}] if role == LEARNT_ROLE else []
+            position = parent["position"] + parent["end"] - parent["start"] if parent else before
             nodes.append({
                 "start": start, "end": end, "parent": above[-1][1] if above else -1, "position": position,
                 "learnt": learnt, "attends": attends,
             })
-            parts += [head, body, CLOSE]
+            parts += [head, body, close]
             length = end
             above.append(((role, text), len(nodes) - 1))
-        leaves.append({"leaf": leaf, "node": above[-1][1]})
-    return pd.DataFrame({"text": ["".join(parts)], "nodes": [nodes], "leaves": [leaves]})
+        leaves.append({"leaf": leaf, "node": above[-1][1] if above else -1})
+    return "".join(parts), nodes, leaves
+
+
+TREE_COLUMNS = ["start", "trunk", "text", "nodes", "leaves"]
 
 
-def _parted(every: DataFrame) -> DataFrame:
-    """``leaf`` and ``part`` of the conversations whose first turn begins more than LEAVES.
+def _tree(rows: pd.DataFrame) -> pd.DataFrame:
+    """One tree, without the turns of its trunk; conversations are sorted, so that each node's are together."""
+    cut, starts, ends = int(rows["above"].iloc[0]), rows["starts"].iloc[0], rows["ends"].iloc[0]
+    paths = sorted(([(t["role"], t["text"]) for t in turns[cut:]], leaf) for turns, leaf in zip(rows["turns"], rows["leaf"]))
+    row = (None, list(starts[:cut]), *_written(int(ends[cut - 1]) if cut else 0, paths))
+    return pd.DataFrame([row], columns=TREE_COLUMNS)
+
+
+def _trunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One text per turn that trees share."""
+    for frame in frames:
+        rows = []
+        for start, trunk, before, role, text in frame.itertuples(index=False):
+            written, nodes, _ = _written(int(before), [([(role, text)], "")])
+            rows.append((start, list(trunk), written, nodes, []))
+        yield pd.DataFrame(rows, columns=TREE_COLUMNS)
+
 
-    Each is cut below its longest start that more than LEAVES distinct conversations share.
+def _parted(every: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where trees of more than LEAVES conversations are cut, and the starts above the cuts.
+
+    A conversation is cut below its longest start that more than LEAVES distinct ones share.
     Those that also share the next turn form a branch. Branches below one cut are put
     together, whole, until a tree is full; a conversation that ends at the cut is one too.
+
+    The first table has ``leaf``, ``part`` and ``above``, the number of turns above the cut.
+    The second has each shared ``start``, the ``depth`` of its last turn, and one ``leaf`` of it.
     """
     ways = every.groupBy("leaf").agg(F.first("starts").alias("starts"))
     step = F.transform("starts", lambda start, k: F.struct(
         k.alias("depth"), start.alias("start"), F.coalesce(F.get("starts", k + 1), start).alias("branch")))
     steps = stored(ways.select("leaf", F.inline(step)), "starts")
-    large = stored(steps.groupBy("start").count().where(F.col("count") > LEAVES).select("start"), "large-starts")
-    cuts = steps.join(large, "start").groupBy("leaf").agg(F.max(F.struct("depth", "start", "branch")).alias("cut"))
-    cuts = stored(cuts.select("leaf", "cut.start", "cut.branch"), "cuts")
+    large = steps.groupBy("start").agg(F.count("*").alias("n"), F.min("depth").alias("depth"), F.min("leaf").alias("leaf"))
+    large = stored(large.where(F.col("n") > LEAVES).drop("n"), "large-starts")
+    cuts = steps.join(large.select("start"), "start").groupBy("leaf").agg(F.max(F.struct("depth", "start", "branch")).alias("cut"))
+    cuts = stored(cuts.select("leaf", (F.col("cut.depth") + 1).alias("above"), "cut.start", "cut.branch"), "cuts")
 
     branches = cuts.groupBy("start", "branch").agg(F.count("*").alias("n"))
     below = branches.groupBy("start").agg(F.sum("n").alias("below"))
     share = F.pmod(F.xxhash64("branch"), F.ceil(F.col("below") / (LEAVES * TREES_AT_ONCE)))
     branches = branches.join(below, "start").withColumn("share", share)
     before = F.sum("n").over(Window.partitionBy("start", "share").orderBy("branch")) - F.col("n")
-    part = F.concat_ws(" ", "start", "share", F.floor(before / LEAVES))
-    return cuts.join(branches.select("start", "branch", part.alias("part")), ["start", "branch"]).select("leaf", "part")
+    part = F.concat_ws(" ", F.hex("start"), "share", F.floor(before / LEAVES))
+    parts = cuts.join(branches.select("start", "branch", part.alias("part")), ["start", "branch"]).select("leaf", "part", "above")
+    return stored(parts, "parts"), large
 
 
 def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,32 +184,42 @@ def format_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     conversations share a leaf, and an empty table has no trees.
 
     The first table has one row per tree: ``text``, ``nodes`` (place, parent, position id,
-    place of what is learnt, attention intervals) and ``leaves``. The second has ``conv_id``
-    and ``leaf``.
+    place of what is learnt, attention intervals) and ``leaves``. ``trunk`` names the shared
+    turns that come before it, the first turn first; each is the row with this ``start``, of
+    one node and no leaves. Every node also attends to the whole trunk, and positions count
+    it. A leaf whose conversation ends with the trunk has node -1. Trees that were not cut
+    have an empty trunk. The second table has ``conv_id`` and ``leaf``.
     """
     every = _conversations(turns)
-    distinct = every.groupBy("leaf").agg(F.first("root").alias("root"), F.first("turns").alias("turns"))
-    parted = distinct.join(stored(_parted(every), "parts"), "leaf", "left").fillna("", ["part"])
+    distinct = every.groupBy("leaf").agg(*[F.first(c).alias(c) for c in ("root", "starts", "ends", "turns")])
+    parts, shared = _parted(every)
+    parted = distinct.join(parts, "leaf", "left").fillna({"part": "", "above": 0})
     trees = parted.repartition("root", "part").groupBy("root", "part").applyInPandas(_tree, TREE)
-    return stored(trees, "chat-trees"), every.select("conv_id", "leaf")
+    turn, before = F.get("turns", F.col("depth")), F.coalesce(F.get("ends", F.col("depth") - 1), F.lit(0))
+    trunks = shared.join(distinct, "leaf").select(
+        "start", F.slice("starts", F.lit(1), F.col("depth")).alias("trunk"), before.alias("before"), turn["role"].alias("role"), turn["text"].alias("text"))
+    return stored(trees.union(trunks.mapInPandas(_trunks, TREE)), "chat-trees"), every.select("conv_id", "leaf")
 
 
 READ = "leaf string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def _read_back(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each leaf's conversation, read from the intervals that its node attends to."""
+    """Each leaf's conversation, read from its trunk and the intervals that its node attends to."""
     for frame in frames:
         rows = []
-        for text, nodes, leaves in frame.itertuples(index=False):
+        for text, nodes, leaves, trunk in frame.itertuples(index=False):
+            trunk = [] if trunk is None else trunk
+            first = "".join(turn["text"] for turn in trunk)
+            first_learnt = "".join(unescape(turn["text"][p["start"] : p["end"]]) for turn in trunk for p in turn["learnt"])
             for leaf in leaves:
-                node = nodes[leaf["node"]]
-                formatted = "".join(text[part["start"] : part["end"]] for part in node["attends"])
                 learnt, at = [], leaf["node"]
+                attends = nodes[at]["attends"] if at >= 0 else []
+                formatted = first + "".join(text[part["start"] : part["end"]] for part in attends)
                 while at >= 0:
                     learnt += [unescape(text[part["start"] : part["end"]]) for part in nodes[at]["learnt"]]
                     at = nodes[at]["parent"]
-                loss = "".join(reversed(learnt))
+                loss = first_learnt + "".join(reversed(learnt))
                 turns = read_turns(formatted)
                 digest = hashlib.sha256("".join(f"{role}\n{said}\n" for role, said in turns).encode()).hexdigest()
                 rows.append((leaf["leaf"], len(turns), digest, len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(formatted)))
@@ -183,5 +229,10 @@ def _read_back(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def conversation_report(turns: DataFrame) -> DataFrame:
     """Digests of every conversation as read back from its tree."""
     trees, conversations = format_conversations(turns)
-    read = stored(trees.mapInPandas(_read_back, READ), "read-back")
+    tree = F.get("leaves", F.lit(0))["leaf"].alias("tree")
+    written = trees.where("start is not null").select("start", "text", F.get("nodes", F.lit(0))["learnt"].alias("learnt"))
+    trunks = trees.select(tree, F.posexplode("trunk").alias("at", "start")).where("tree is not null").join(written, "start")
+    trunks = trunks.groupBy("tree").agg(F.array_sort(F.collect_list(F.struct("at", "text", "learnt"))).alias("above"))
+    whole = trees.where("start is null").select("text", "nodes", "leaves", tree).join(trunks, "tree", "left").drop("tree")
+    read = stored(whole.mapInPandas(_read_back, READ), "read-back")
     return conversations.join(read, "leaf").drop("leaf")
