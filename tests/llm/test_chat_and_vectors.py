@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
-from wreckon.llm.chat_tree import LEAVES, escape, format_conversations, read_turns, unescape
+from wreckon.llm import cover_tree
+from wreckon.llm.chat_tree import LEAVES, conversation_report, escape, format_conversations, read_turns, unescape
 from wreckon.llm.cover_tree import link_vectors
 from wreckon.llm.graph import connected_components
 
@@ -47,7 +50,27 @@ def test_large_trees_are_cut_where_conversations_part(spark):
     assert max(len(t["leaves"]) for t in trees) < 2 * LEAVES
     times = lambda text: sum(t["text"].count(f"\n{text}</turn>") for t in trees)
     assert [times(f"deep {j}.") for j in range(10)] == [1] * 10
-    assert times("longer.") == 2 and times("prompt") == len(trees) <= 6
+    assert times("prompt") == times("long.") == times("longer.") == 1
+    trunks = {bytes(t["start"]): t for t in trees if t["start"] is not None}
+    assert len(trunks) == 3 and len(trees) <= 9
+    for tree in trees:
+        above = sum(len(trunks[bytes(start)]["text"]) for start in tree["trunk"])
+        assert all(node["position"] == above for node in tree["nodes"] if node["parent"] == -1)
+
+
+def test_digests_of_conversations_that_share_a_trunk(spark):
+    # Made-up conversations: an assistant's turn in the trunk, one that ends there, and one that shares nothing.
+    talks = {k: [("user", "a<b"), ("assistant", "yes\\"), ("user", f"{k}"), ("assistant", f"<{k}>")] for k in range(LEAVES + 20)}
+    talks |= {-1: talks[0][:2], -2: talks[0][:1], -3: [("assistant", None)]}
+    rows = [(k, j, *turn) for k, talk in talks.items() for j, turn in enumerate(talk)]
+    found = {r["conv_id"]: tuple(r)[1:] for r in conversation_report(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert found.keys() == talks.keys()
+    for k, talk in talks.items():
+        said = "".join(f"{role}\n{text or ''}\n" for role, text in talk)
+        loss = "".join(text or "" for role, text in talk if role == "assistant")
+        formatted = "".join(f"<turn>{role}\n{escape(text or '')}</turn>\n" for role, text in talk)
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert found[k] == (len(talk), digest(said), len(loss), digest(loss), len(formatted))
 
 
 @pytest.mark.parametrize("text", ["", "\\", "<turn>", "\\l<\\\\l", "a\nb"])
@@ -55,6 +78,20 @@ def test_escape_is_reversible(text):
     assert unescape(escape(text)) == text and "<" not in escape(text)
 
 
+def test_vectors_equally_far_from_the_pivot_are_sliced(spark, monkeypatch):
+    # The pivot stands at right angles to all others, which lie on a circle, each next to others.
+    monkeypatch.setattr(cover_tree, "SLICE", 40)
+    angle = np.arange(400) * 2 * np.pi / 400
+    rows = [(0, [1.0, 0.0, 0.0], 1)] + [(k + 1, [0.0, float(np.cos(a)), float(np.sin(a))], 1) for k, a in enumerate(angle)]
+    held = []
+    sliced = cover_tree._sliced
+    monkeypatch.setattr(cover_tree, "_sliced", lambda placed: held.append(sliced(placed)) or held[0])
+    found = {r["vec_id"]: tuple(r)[1:] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    near = 2 * int(np.arccos(0.98) / (2 * np.pi / 400))
+    assert found == {0: (0, 0), **{k: (near, 1) for k in range(1, 401)}}
+    assert held[0].groupBy("slice").count().agg({"count": "max"}).first()[0] <= 80
+
+
 def test_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(6, 8))

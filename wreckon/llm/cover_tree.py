@@ -22,6 +22,7 @@ from wreckon.llm.store import read_table, stored
 
 LEAST_COSINE = 0.98
 SLICE = 1000
+BANDS = 1000  # of distance to the pivot, per label
 PAIRS_AT_ONCE = 50_000
 ROUNDING = 1e-9
 
@@ -156,6 +157,20 @@ def _compare(key: tuple, sides: pd.DataFrame) -> pd.DataFrame:
     ])[columns]
 
 
+def _sliced(placed: DataFrame) -> DataFrame:
+    """Bands of distance as slices of about SLICE vectors, and of twice as many at most.
+
+    A band grows beyond that if very many vectors are equally far from the pivot, or if their
+    label has more vectors than BANDS times SLICE. It is then dealt to slices by a hash of the
+    ids. They span the same distances, so all of them are compared with each other.
+    """
+    large = placed.groupBy("label", "band").agg(F.count("*").alias("held")).where(F.col("held") > 2 * SLICE)
+    parts = F.coalesce(F.ceil(F.col("held") / SLICE), F.lit(1))
+    name = F.col("band") + BANDS * F.pmod(F.xxhash64("id"), parts)
+    dealt = placed.join(stored(large, "large-bands"), ["label", "band"], "left").withColumn("slice", name)
+    return stored(dealt.drop("band", "held"), "slices")
+
+
 def link_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of every row.
 
@@ -174,12 +189,12 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     pivots = distinct.groupBy("label").agg(F.min_by("unit", "id").alias("pivot"), F.count("*").alias("n"))
     placed = distinct.join(pivots, "label").withColumn("at", F.sqrt(F.aggregate(
         F.zip_with("unit", "pivot", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x)))
-    bounds = placed.groupBy("label").agg(F.percentile_approx("at", [k / 1000 for k in range(1, 1000)], 10_000).alias("cuts"), F.max("n").alias("n"))
-    slices = F.greatest(F.ceil(F.col("n") / SLICE), F.lit(1))
-    bounds = bounds.select("label", F.filter("cuts", lambda _, k: (k + 1) * slices % 1000 < slices).alias("cuts"))
+    bounds = placed.groupBy("label").agg(F.percentile_approx("at", [k / BANDS for k in range(1, BANDS)], 10_000).alias("cuts"), F.max("n").alias("n"))
+    slices = F.least(F.greatest(F.ceil(F.col("n") / SLICE), F.lit(1)), F.lit(BANDS))
+    bounds = bounds.select("label", F.filter("cuts", lambda _, k: (k + 1) * slices % BANDS < slices).alias("cuts"))
     placed = placed.drop("n", "pivot").join(bounds, "label").withColumn(
-        "slice", F.size(F.filter("cuts", lambda c: c < F.col("at")))).drop("cuts")
-    placed = stored(placed, "slices")
+        "band", F.size(F.filter("cuts", lambda c: c < F.col("at")))).drop("cuts")
+    placed = _sliced(stored(placed, "bands"))
 
     spans = placed.groupBy("label", "slice").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     spans = stored(spans, "slice-spans")
