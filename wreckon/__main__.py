@@ -3,6 +3,7 @@
     python -m wreckon county_rates --data /data/landing --out /data/reports/county_rates
     python -m wreckon county_rates --data /data/landing --show 20
     python -m wreckon hourly_counts --data /data/landing --state TX --period 2018 --county Travis
+    python -m wreckon hourly_counts --data /data/landing --incidents /data/incidents
     python -m wreckon --list
 
 The report name is looked up as ``<name>_job`` in the plan and streaming modules.
@@ -14,6 +15,7 @@ import argparse
 import importlib
 import inspect
 import sys
+from dataclasses import replace
 
 from wreckon.config import DEFAULT
 
@@ -45,13 +47,14 @@ def report_names() -> list[str]:
     return sorted(names)
 
 
-def chosen_arguments(job, state: str | None, period: str | None) -> dict:
-    """The job's arguments for a state and period; one that the job doesn't have is an error."""
-    wanted = {"cfg": DEFAULT.with_state(state) if state else None, "period": period}
+def chosen_arguments(job, state: str | None, period: str | None, incidents: str | None = None) -> dict:
+    """The job's arguments for a state, period and stored incident table; one that the job doesn't have is an error."""
+    cfg = replace(DEFAULT, state=state or DEFAULT.state, incidents=incidents)
+    wanted = {"cfg": cfg if state or incidents else None, "period": period}
     wanted = {name: value for name, value in wanted.items() if value is not None}
     for name in wanted:
         if name not in inspect.signature(job).parameters:
-            raise SystemExit(f"this report can't be run for one {'state' if name == 'cfg' else name}")
+            raise SystemExit(f"this report can't be run for one {name}" if name == "period" else "this report takes neither a state nor stored incidents")
     return wanted
 
 
@@ -64,6 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--state", help="report this state, for example TX")
     parser.add_argument("--period", help="one year, or all years as 2016-2019")
     parser.add_argument("--county", help="keep only this county's rows; ranks stay those among all counties")
+    parser.add_argument("--incidents", help="read this stored incident table instead of preparing the raw feed")
     parser.add_argument("--list", action="store_true", help="list the report names")
     args = parser.parse_args(argv)
     if args.list:
@@ -72,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     if not args.report or not args.data:
         parser.error("a report name and --data are required")
     job = find_job(args.report)
-    chosen = chosen_arguments(job, args.state, args.period)
+    chosen = chosen_arguments(job, args.state, args.period, args.incidents)
     from wreckon.session import build_session
 
     spark = build_session()

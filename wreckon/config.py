@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -11,10 +11,14 @@ class ReportConfig:
 
     A period is either one year (``'2016'``) or the span of all configured years
     (``'2016-2019'``); incidents outside the years count in no period.
+
+    ``incidents`` is the folder of a stored incident table (see ``prepare.run_preparation``).
+    Reports then read it instead of preparing the raw feed again.
     """
 
     state: str = "CA"
     years: tuple[int, ...] = (2016, 2017, 2018, 2019)
+    incidents: str | None = None
 
     @property
     def all_years_label(self) -> str:
@@ -33,7 +37,7 @@ class ReportConfig:
         raise ValueError(f"unknown period {period!r}; expected one of {self.periods}")
 
     def with_state(self, state: str) -> "ReportConfig":
-        return ReportConfig(state=state, years=self.years)
+        return replace(self, state=state)
 
 
 DEFAULT = ReportConfig()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.sources.tables import Tables
 
 SEARCH_COLUMNS = ["county", "city", "street", "weather_condition", "event_description"]
@@ -36,4 +36,4 @@ def incident_search_page(
 
 
 def incident_search_page_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return incident_search_page(prepare_from(Tables(spark, root), cfg.state), cfg)
+    return incident_search_page(report_incidents(Tables(spark, root), cfg), cfg)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.labels import percent_label
 from wreckon.operators.relational import count_by, pivot_years, share_within, slice_incidents, unpivot_flags
-from wreckon.plans.prepare import prepare_from, weather_lookup
+from wreckon.plans.prepare import report_incidents, weather_lookup
 from wreckon.schemas import REPORT_FEATURES
 from wreckon.sources.tables import Tables
 
@@ -236,7 +236,7 @@ def hourly_severity_share(incidents: DataFrame, cfg: ReportConfig, period: str)
 
 
 def _inc(spark: SparkSession, root: str, cfg: ReportConfig, carry: list[str] | None = None) -> DataFrame:
-    return prepare_from(Tables(spark, root), cfg.state, carry)
+    return report_incidents(Tables(spark, root), cfg, carry)
 
 
 def road_features_state_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):

@@ -10,7 +10,7 @@ from wreckon.plans.demographics import (
     gender_population_literal,
     vehicle_counts_clean,
 )
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.plans.rates import county_rates
 from wreckon.sources.code_pages import event_code_table
 from wreckon.sources.holidays import holiday_calendar
@@ -28,7 +28,7 @@ def holiday_calendar_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _rates(t: Tables, cfg: ReportConfig) -> DataFrame:
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return county_rates(prepare_from(t, cfg.state), t.county_population, vehicles, cfg)
+    return county_rates(report_incidents(t, cfg), t.county_population, vehicles, cfg)
 
 
 def age_band_population_literal_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import parse_local_time, seconds_between
 from wreckon.operators.relational import slice_incidents
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.sources.tables import Tables
 
 PERCENTILES = (25, 50, 75, 90)
@@ -59,5 +59,5 @@ def incident_duration_profile(incidents: DataFrame, cfg: ReportConfig, period: s
 
 
 def incident_duration_profile_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT, period: str | None = None) -> DataFrame:
-    incidents = prepare_from(Tables(spark, root), cfg.state, ["end_time"])
+    incidents = report_incidents(Tables(spark, root), cfg, ["end_time"])
     return incident_duration_profile(incidents, cfg, period or cfg.all_years_label)

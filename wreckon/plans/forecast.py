@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.operators.relational import count_by
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.session import written
 from wreckon.sources.tables import Tables
 
@@ -59,4 +59,4 @@ def county_month_forecast(incidents: DataFrame, cfg: ReportConfig = DEFAULT) ->
 
 
 def county_month_forecast_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return county_month_forecast(prepare_from(Tables(spark, root), None), cfg)
+    return county_month_forecast(report_incidents(Tables(spark, root), cfg, all_states=True), cfg)

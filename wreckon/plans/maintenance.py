@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wreckon.config import DEFAULT, ReportConfig
-from wreckon.plans.prepare import enrich, prepare_from, split_latest
+from wreckon.plans.prepare import enrich, report_incidents, split_latest
 from wreckon.schemas import INCIDENT_COLUMNS, INCIDENT_SCHEMA, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder
 from wreckon.sources.code_pages import event_code_table
@@ -213,5 +213,5 @@ def upsert_accidents_job(
 def export_incidents_csv_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Write the prepared table as CSV and return what reading the files back gives."""
     out = fresh_folder(spark, "incidents-csv")
-    export_incidents_csv(prepare_from(Tables(spark, root), cfg.state), out)
+    export_incidents_csv(report_incidents(Tables(spark, root), cfg), out)
     return read_incidents_csv(spark, out)

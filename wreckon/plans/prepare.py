@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import day_type, is_weekend, parse_local_time, weekday_name
-from wreckon.schemas import INCIDENT_COLUMNS, STORED_SCHEMA, VERSION_COLUMNS
+from wreckon.schemas import INCIDENT_COLUMNS, RAW_SCHEMA, STORED_SCHEMA, VERSION_COLUMNS
 from wreckon.session import fresh_folder, written
 from wreckon.sources.code_pages import code_lookup, event_code_table
 from wreckon.sources.holidays import holiday_calendar
@@ -159,6 +160,18 @@ def prepare_from(tables: Tables, state: str | None = DEFAULT.state, carry: list[
     )
 
 
+def report_incidents(
+    tables: Tables, cfg: ReportConfig, carry: list[str] | None = None, all_states: bool = False
+) -> DataFrame:
+    """The incidents that a report of ``cfg`` covers: from its stored table if it names one,
+    else prepared from the raw feed. A stored table must hold the states that are reported."""
+    state = None if all_states else cfg.state
+    if cfg.incidents is None:
+        return prepare_from(tables, state, carry)
+    stored = read_incidents(tables.spark, cfg.incidents, carry or []).select(*INCIDENT_COLUMNS, *(carry or []))
+    return stored if state is None else stored.where(F.col("state") == state)
+
+
 def quarantine_invalid_accidents(raw: DataFrame) -> DataFrame:
     """Every raw delivery that fails validation, re-deliveries included, with the first reason."""
     return (
@@ -174,9 +187,17 @@ def write_incidents(incidents: DataFrame, path: str, mode: str = "errorifexists"
     incidents.write.mode(mode).partitionBy("year").parquet(path)
 
 
-def read_incidents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`run_preparation` with its declared schema."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.fieldNames())
+def read_incidents(spark: SparkSession, path: str, carry: list[str] | None = None) -> DataFrame:
+    """Read a table written by :func:`run_preparation` with its declared schema.
+
+    ``carry`` names columns that the caller depends on beside the incident columns. It is an
+    error if the table was prepared without them, as they would read as NULL.
+    """
+    extra = [RAW_SCHEMA[c] for c in carry or [] if c not in STORED_SCHEMA.fieldNames()]
+    if carry and (missing := set(carry) - set(spark.read.parquet(path).columns)):
+        raise ValueError(f"{path} was prepared without {', '.join(sorted(missing))}")
+    schema = StructType([*STORED_SCHEMA.fields, *extra])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def run_preparation(
@@ -185,11 +206,16 @@ def run_preparation(
     incidents_path: str,
     quarantine_path: str,
     state: str | None = DEFAULT.state,
+    carry: list[str] | None = None,
 ) -> None:
     """The batch preparation job: write the incident table and quarantine the invalid
-    latest deliveries, both from one pass over the feed's latest deliveries."""
-    needed = [c for c in tables.accidents_raw.columns if c in RAW_INCIDENT_INPUTS]
-    latest = written(split_latest(tables.accidents_raw.select(*needed), state), "latest-deliveries")
+    latest deliveries, both from one pass over the feed's latest deliveries.
+
+    ``state`` None prepares all states. ``carry`` names further raw columns to store, which
+    some reports need: ``end_time`` for durations, ``sunrise_sunset`` for daylight."""
+    carry = [c for c in carry or [] if c not in VERSION_COLUMNS]
+    needed = [c for c in tables.accidents_raw.columns if c in RAW_INCIDENT_INPUTS or c in carry]
+    latest = written(split_latest(tables.accidents_raw.select(*needed), state, carry), "latest-deliveries")
     bad = latest.where(F.col("_reason").isNotNull()).select(
         "id", "state", "source_file", "ingested_at", F.col("_reason").alias("reason")
     )
@@ -200,7 +226,7 @@ def run_preparation(
         event_code_table(tables.code_pages),
         holiday_calendar(tables.holiday_dates),
         tables.weather_classes,
-        VERSION_COLUMNS,
+        [*VERSION_COLUMNS, *carry],
     )
     write_incidents(incidents, incidents_path)
 

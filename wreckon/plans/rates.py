@@ -16,7 +16,7 @@ from wreckon.functions.labels import thousands
 from wreckon.functions.numeric import safe_log10
 from wreckon.operators.relational import dense_rank_desc, period_counts, pivot_years, rate_per
 from wreckon.plans.demographics import vehicle_counts_clean
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.sources.tables import Tables
 
 RATE_COLUMNS = ["county", "period", "n", "population", "vehicles", "pop_rate", "veh_rate", "rank"]
@@ -215,7 +215,7 @@ def state_period_summary(
 def _rates_for(spark: SparkSession, root: str, cfg: ReportConfig) -> DataFrame:
     t = Tables(spark, root)
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return county_rates(prepare_from(t, cfg.state), t.county_population, vehicles, cfg)
+    return county_rates(report_incidents(t, cfg), t.county_population, vehicles, cfg)
 
 
 def county_rates_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -225,7 +225,7 @@ def county_rates_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT
 def county_rates_all_states_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return county_rates_by_state(prepare_from(t, None), t.county_population, vehicles, cfg).select(
+    return county_rates_by_state(report_incidents(t, cfg, all_states=True), t.county_population, vehicles, cfg).select(
         "state", *RATE_COLUMNS
     )
 
@@ -244,24 +244,24 @@ def county_kpis_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT,
 
 def severe_rates_by_county_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    return severe_rates_by_county(prepare_from(t, cfg.state), t.county_population, cfg)
+    return severe_rates_by_county(report_incidents(t, cfg), t.county_population, cfg)
 
 
 def county_year_pivot_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return county_year_pivot(prepare_from(Tables(spark, root), cfg.state), cfg)
+    return county_year_pivot(report_incidents(Tables(spark, root), cfg), cfg)
 
 
 def county_vehicle_type_rates_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return county_vehicle_type_rates(prepare_from(t, cfg.state), vehicles, cfg)
+    return county_vehicle_type_rates(report_incidents(t, cfg), vehicles, cfg)
 
 
 def report_dimensions_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return report_dimensions(prepare_from(Tables(spark, root), cfg.state), cfg)
+    return report_dimensions(report_incidents(Tables(spark, root), cfg), cfg)
 
 
 def state_period_summary_job(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return state_period_summary(prepare_from(t, None), t.accidents_raw, t.county_population, vehicles, cfg)
+    return state_period_summary(report_incidents(t, cfg, all_states=True), t.accidents_raw, t.county_population, vehicles, cfg)

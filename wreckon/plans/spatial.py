@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.operators.relational import count_by, slice_incidents
 from wreckon.plans.demographics import vehicle_counts_clean
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.plans.rates import county_rates
 from wreckon.session import checkpoint_root
 from wreckon.sources.tables import Tables
@@ -240,7 +240,7 @@ def hotspot_cell_clusters(incidents: DataFrame, cfg: ReportConfig, period: str,
 
 def _rates(t: Tables, cfg: ReportConfig) -> DataFrame:
     vehicles = vehicle_counts_clean(t.vehicle_counts, t.county_population)
-    return county_rates(prepare_from(t, cfg.state), t.county_population, vehicles, cfg)
+    return county_rates(report_incidents(t, cfg), t.county_population, vehicles, cfg)
 
 
 def county_boundaries_job(spark: SparkSession, root: str) -> DataFrame:
@@ -258,20 +258,20 @@ def extreme_counties_job(spark, root, cfg: ReportConfig = DEFAULT, state_label:
 
 
 def severity_points_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):
-    return severity_points(prepare_from(Tables(spark, root), cfg.state), cfg, period or cfg.all_years_label)
+    return severity_points(report_incidents(Tables(spark, root), cfg), cfg, period or cfg.all_years_label)
 
 
 def severity_clusters_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None, zoom: int = 10):
-    return severity_clusters(prepare_from(Tables(spark, root), cfg.state), cfg, period or cfg.all_years_label, zoom)
+    return severity_clusters(report_incidents(Tables(spark, root), cfg), cfg, period or cfg.all_years_label, zoom)
 
 
 def severity_marker_clusters_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):
-    return severity_marker_clusters(prepare_from(Tables(spark, root), cfg.state), cfg, period or cfg.all_years_label)
+    return severity_marker_clusters(report_incidents(Tables(spark, root), cfg), cfg, period or cfg.all_years_label)
 
 
 def density_grid_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None):
-    return density_grid(prepare_from(Tables(spark, root), cfg.state), cfg, period or cfg.all_years_label)
+    return density_grid(report_incidents(Tables(spark, root), cfg), cfg, period or cfg.all_years_label)
 
 
 def hotspot_cell_clusters_job(spark, root, cfg: ReportConfig = DEFAULT, period: str | None = None, threshold: int = 5):
-    return hotspot_cell_clusters(prepare_from(Tables(spark, root), cfg.state), cfg, period or cfg.all_years_label, threshold)
+    return hotspot_cell_clusters(report_incidents(Tables(spark, root), cfg), cfg, period or cfg.all_years_label, threshold)

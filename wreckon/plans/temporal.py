@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wreckon.config import DEFAULT, ReportConfig
 from wreckon.functions.calendar import DAY_TYPES, WEEKDAYS, level_ordinal
 from wreckon.operators.relational import count_by
-from wreckon.plans.prepare import prepare_from
+from wreckon.plans.prepare import report_incidents
 from wreckon.session import checkpoint_root
 from wreckon.sources.holidays import holiday_calendar
 from wreckon.sources.tables import Tables
@@ -199,7 +199,7 @@ def county_monthly_trend(incidents: DataFrame, cfg: ReportConfig = DEFAULT) -> D
 
 
 def _inc(spark: SparkSession, root: str, cfg: ReportConfig) -> DataFrame:
-    return prepare_from(Tables(spark, root), cfg.state)
+    return report_incidents(Tables(spark, root), cfg)
 
 
 def weekday_exposure_job(spark, root, cfg: ReportConfig = DEFAULT):
