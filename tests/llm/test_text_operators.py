@@ -226,7 +226,6 @@ class PlainKatz:
             self.words.update(found[1:])
             self.pairs.update(zip(found, found[1:]))
         self.times = {**self.words, "<s>": len(texts)}
-        self.kept = {p: n for p, n in self.pairs.items() if n >= katz.MIN_COUNT}
         self.total = self.words.total()
         mass = sum(map(self.discounted(self.words), self.words.values()))
         self.scale = 1 / max(mass + 1, self.total)
@@ -242,7 +241,7 @@ class PlainKatz:
         return self.discounted(self.words)(self.words[word]) * self.scale if word in self.words else self.unknown
 
     def after(self, before: str, word: str) -> float:
-        known = {w: self.discounted(self.pairs)(n) / (self.times[before] + 1) for (v, w), n in self.kept.items() if v == before}
+        known = {w: self.discounted(self.pairs)(n) / (self.times[before] + 1) for (v, w), n in self.pairs.items() if v == before}
         if word in known:
             return known[word]
         return self.alone(word) * (1 - sum(known.values())) / (1 - sum(map(self.alone, known)))

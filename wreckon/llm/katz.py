@@ -1,8 +1,7 @@
 """Score texts with a Katz backoff model: Good-Turing discounts and normalised backoff.
 
-The model is a table of words and word pairs. Every word of the training texts is in it, and
-every pair seen MIN_COUNT times or more, so it grows with the texts. It stays in Spark's
-hands: it is written in partitions and met in joins.
+The model is a table of all words and word pairs of the training texts, so it grows with them.
+It stays in Spark's hands: it is written in partitions and met in joins.
 
 Katz's recursion gives a word w after v the discounted share of the pair if it is known, or
 else v's backoff weight times the probability of w. In logarithms a text's score is thus a
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 from wreckon.llm.store import read_table, short_lived, stored
 from wreckon.llm.text import hash_words, lower_words
 
-MIN_COUNT = 2
 HOT_SHARE = 2.5e-7  # at most 4 million words and as many pairs; real texts have far fewer
 DISCOUNTED = 5  # counts up to this are discounted
 TOKENS_AT_ONCE = 2_000_000
@@ -86,8 +84,8 @@ def _discounted(count: str, factors: list[float]) -> Column:
     return F.col(count) * F.when(F.col(count) <= DISCOUNTED, small).otherwise(1.0)
 
 
-def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
-    """Table of before, word and count, and the totals of words and of pairs too rare for it, once it is written."""
+def _count(docs: DataFrame) -> tuple[DataFrame, Observation]:
+    """Table of before, word and count, and the numbers of all and of distinct words, once it is written."""
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held = [], 0
@@ -118,12 +116,8 @@ def _count(docs: DataFrame, min_count: int) -> tuple[DataFrame, Observation]:
     rows = docs.select("text").mapInPandas(sums, "before long, word long, count long")
     table = rows.groupBy("before", "word").agg(F.sum("count").alias("count"))
     alone, totals = F.col("before") == ALONE, Observation()
-    table = table.observe(
-        totals,
-        F.coalesce(F.sum(F.when(alone, F.col("count"))), F.lit(0)).alias("total"), F.count_if(alone).alias("distinct"),
-        *(F.count_if(~alone & (F.col("count") == r)).alias(f"pairs{r}") for r in range(1, min(min_count, DISCOUNTED + 2))),
-    )
-    return table.where(alone | (F.col("count") >= min_count)), totals
+    total = F.coalesce(F.sum(F.when(alone, F.col("count"))), F.lit(0))
+    return table.observe(totals, total.alias("total"), F.count_if(alone).alias("distinct")), totals
 
 
 @dataclass
@@ -137,14 +131,14 @@ class Model:
     hot_share: float
 
 
-def train(docs: DataFrame, min_count: int = MIN_COUNT, hot_share: float = HOT_SHARE) -> Model:
+def train(docs: DataFrame, hot_share: float = HOT_SHARE) -> Model:
     """Count and normalise; ``docs`` needs only ``text``. Without texts, every word is unknown."""
     with short_lived(docs.sparkSession, "language-model") as keep:
-        return _normalised(docs, min_count, hot_share, keep)
+        return _normalised(docs, hot_share, keep)
 
 
-def _normalised(docs: DataFrame, min_count: int, hot_share: float, keep: Callable[[DataFrame, str], DataFrame]) -> Model:
-    counts, totals = _count(docs, min_count)
+def _normalised(docs: DataFrame, hot_share: float, keep: Callable[[DataFrame, str], DataFrame]) -> Model:
+    counts, totals = _count(docs)
     counts = keep(counts, "counts")
     about = dict(totals.get)
     total, distinct = about["total"], about["distinct"]
