@@ -189,6 +189,16 @@ def test_near_copies_when_the_last_document_fills_a_batch(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()) == [0, 2, 4]
 
 
+def test_repeated_ids_with_different_texts(spark):
+    first, second = (" ".join(prose(k, 100)) for k in (11, 12))
+    near_second = second.rsplit(" ", 1)[0]
+    docs = frame(spark, [first, second, second, near_second, first], ids=[1, 1, 1, 2, 3])
+    groups = {(r["doc_id"], r["component_id"]) for r in near_copies.group_copies(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 1)}
+    kept = near_copies.drop_near_copies(docs).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted([(1, first), (1, second)])
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -152,7 +152,8 @@ def group_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     A component is named by its smallest id. Texts that are null, empty or without words
     are linked with nothing, nor are rows with a null id, whose component is null. Rows
-    that repeat an id are each returned and share that id's component.
+    that repeat an id are each returned and share that id's component, which any of their
+    texts can link to others.
     """
     profiles = stored(_profiles(docs, percent), "profiles")
     usable = profiles.where("doc_id is not null and digest is not null")
@@ -165,7 +166,8 @@ def group_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     tried = stored(buckets.where(F.col("doc_id") != F.col("hub")).where(_size_fits("n", "hub_n", percent)).select(
         F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     needed = stored(buckets.select("doc_id").distinct(), "candidates")
-    sets = stored(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(F.col("doc_id").cast("long"), _shingles("text").alias("shingles")), "shingles")
+    texts = docs.join(needed, "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text").distinct()
+    sets = stored(texts.select("doc_id", F.xxhash64("text").alias("version"), _shingles("text").alias("shingles")), "shingles")
     links = stored(_confirmed(tried, sets, percent), "links")
     links = links.union(_links_between_groups(buckets, tried, connected_components(links), sets, percent))
 
@@ -184,14 +186,14 @@ def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFram
     common than what follows it in either, and only pairs for which that is enough are made.
     """
     grouped = buckets.join(groups, buckets["doc_id"] == groups["node"], "left").select(
-        "band", "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("own")
+        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("own")
     )
     mixed = grouped.groupBy("band", "key").agg(F.min("own").alias("main"), F.max("own").alias("other")).where("main < other")
     open_ = grouped.join(mixed.drop("other"), ["band", "key"]).groupBy("doc_id").agg(
-        F.first("n").alias("n"), F.first("own").alias("own"), F.max(F.col("own") != F.col("main")).alias("stray"))
-    parts = stored(open_.join(sets, "doc_id").select("doc_id", "n", "own", "stray", F.explode("shingles").alias("shingle")), "open-shingles")
+        F.first("own").alias("own"), F.max(F.col("own") != F.col("main")).alias("stray"))
+    parts = stored(open_.join(sets, "doc_id").select("doc_id", "version", F.size("shingles").alias("n"), "own", "stray", F.explode("shingles").alias("shingle")), "open-shingles")
     common = parts.groupBy("shingle").count().where("count > 1").withColumnRenamed("shingle", "s")
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
+    rank = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
     ranked = parts.join(common, F.col("shingle") == F.col("s"), "left").withColumn("left", F.col("n") - rank + 1)
     # Shingles that no other text has take their rank but can't be shared.
     ranked = stored(ranked.where("s is not null").where(100 * F.col("left") >= percent * F.col("n")).drop("s", "count"), "rare-shingles")
@@ -205,7 +207,7 @@ def _links_between_groups(buckets: DataFrame, tried: DataFrame, groups: DataFram
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """One document of each group, that with the smallest id, with its columns as they were.
 
-    Rows that repeat an id are copies too: one of them stays.
+    Of rows that repeat that id, one stays for each different text.
     """
     groups = group_copies(docs, percent)
     repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
@@ -214,8 +216,10 @@ def drop_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     repeated = stored(repeated, "repeated-ids")
     if repeated.isEmpty():
         return kept.select(*own_columns(docs))
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*own_columns(docs)).union(once.select(*own_columns(docs)))
+    row = F.struct(*own_columns(docs))
+    again = kept.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), row.alias("row"))
+    once = again.groupBy("id", "version").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(*own_columns(docs)).union(once)
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
