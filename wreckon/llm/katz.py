@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.llm.store import read_table, short_lived, stored
@@ -84,8 +84,8 @@ def _discounted(count: str, factors: list[float]) -> Column:
     return F.col(count) * F.when(F.col(count) <= DISCOUNTED, small).otherwise(1.0)
 
 
-def _count(docs: DataFrame) -> tuple[DataFrame, Observation]:
-    """Table of before, word and count, and the numbers of all and of distinct words, once it is written."""
+def _count(docs: DataFrame) -> DataFrame:
+    """Table of before, word and count."""
 
     def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held = [], 0
@@ -114,10 +114,7 @@ def _count(docs: DataFrame) -> tuple[DataFrame, Observation]:
             yield summed()
 
     rows = docs.select("text").mapInPandas(sums, "before long, word long, count long")
-    table = rows.groupBy("before", "word").agg(F.sum("count").alias("count"))
-    alone, totals = F.col("before") == ALONE, Observation()
-    total = F.coalesce(F.sum(F.when(alone, F.col("count"))), F.lit(0))
-    return table.observe(totals, total.alias("total"), F.count_if(alone).alias("distinct")), totals
+    return rows.groupBy("before", "word").agg(F.sum("count").alias("count"))
 
 
 @dataclass
@@ -138,14 +135,13 @@ def train(docs: DataFrame, hot_share: float = HOT_SHARE) -> Model:
 
 
 def _normalised(docs: DataFrame, hot_share: float, keep: Callable[[DataFrame, str], DataFrame]) -> Model:
-    counts, totals = _count(docs)
-    counts = keep(counts, "counts")
-    about = dict(totals.get)
-    total, distinct = about["total"], about["distinct"]
+    counts = keep(_count(docs), "counts")
     kind = F.when(F.col("before") == ALONE, "words").otherwise("pairs").alias("kind")
-    for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy(kind, "count").agg(F.count("*").alias("n")).collect():
-        about[f"{r['kind']}{r['count']}"] = r["n"]
-    having = {kind: [about.get(f"{kind}{r}", 0) for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
+    times = F.least("count", F.lit(DISCOUNTED + 2)).alias("times")  # all that are seen more often are one group
+    groups = counts.groupBy(kind, times).agg(F.count("*").alias("n"), F.sum("count").alias("all")).collect()
+    total, distinct = (sum(r[name] for r in groups if r["kind"] == "words") for name in ("all", "n"))
+    found = {(r["kind"], r["times"]): r["n"] for r in groups}
+    having = {kind: [found.get((kind, r), 0) for r in range(DISCOUNTED + 2)] for kind in ("words", "pairs")}
     factors = {kind: discounts(n) for kind, n in having.items()}
     # What discounting takes from rare words goes to unknown ones, and one occurrence at least.
     mass = total - sum(r * having["words"][r] * (1 - d) for r, d in enumerate(factors["words"], 1))
