@@ -122,3 +122,15 @@ def test_cell_components_match_union_find_on_a_long_chain(spark):
     want = {c: min((m[1], m[2]) for m in group) for group in members.values() for c in group}
     assert got == want
     assert len({v for k, v in got.items() if k[0] == "A"}) == 3
+
+
+def test_only_groups_that_touch_across_tiles_are_merged_over_links(spark, monkeypatch):
+    # Made-up cells: a block over the corner of four tiles, and a ring inside one tile.
+    block = [("A", x, y) for x in range(-30, 30) for y in range(-30, 30)]
+    ring = [("A", x, y) for x in range(100, 140) for y in range(100, 140) if {x, y} & {100, 139}]
+    met, merge = [], spatial.merged_spots
+    monkeypatch.setattr(spatial, "merged_spots", lambda links: met.append(links.count()) or merge(links))
+    cells = spark.createDataFrame([*block, *ring], "county string, cell_x long, cell_y long")
+    got = [tuple(r) for r in spatial.cell_components(cells).collect()]
+    assert sorted(got) == sorted([(*c, -30, -30) for c in block] + [(*c, 100, 100) for c in ring])
+    assert met == [12]  # each two of the four tiles, in both directions

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -175,49 +177,85 @@ def density_grid(incidents: DataFrame, cfg: ReportConfig, period: str, cell_m: f
 NEIGHBOUR_OFFSETS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
+TILE_CELLS = 256  # a tile's side; its 65,536 cells at most are grouped in one go
+SPOT = "county string, cell_x long, cell_y long, spot_x long, spot_y long"
+
+
 def cell_components(cells: DataFrame) -> DataFrame:
     """Connected groups of cells per county, linking cells whose indices differ by at most
     one in both directions.
 
     Returns ``county, cell_x, cell_y, spot_x, spot_y`` where the spot is the smallest
-    ``(cell_x, cell_y)`` of the component. Min-label propagation over the neighbour
-    edges alternates with pointer jumping (a label's own label), which shortens long
-    chains geometrically; each round's labels are checkpointed to the shared folder so
-    the plan never grows with the number of rounds.
+    ``(cell_x, cell_y)`` of the component. Cells are first grouped within square tiles. Only
+    groups that touch across the border of two tiles remain to be merged, which are few
+    beside the cells.
     """
-    spark = cells.sparkSession
-    checkpoint_root(spark)
-    nodes = cells.select("county", "cell_x", "cell_y")
+
+    def tile_components(cells: pd.DataFrame) -> pd.DataFrame:
+        """Connected groups among the cells of one county and tile, each with its smallest cell."""
+        cells = cells[["county", "cell_x", "cell_y"]].drop_duplicates().sort_values(["cell_x", "cell_y"])
+        x, y = (cells[c].to_numpy() % TILE_CELLS + 1 for c in ("cell_x", "cell_y"))
+        n = len(cells)
+        grid = np.full((TILE_CELLS + 2, TILE_CELLS + 2), n)  # n stands for no cell
+        grid[x, y] = np.arange(n)
+        near = np.stack([grid[x + dx, y + dy] for dx, dy in NEIGHBOUR_OFFSETS])
+        first = np.arange(n + 1)
+        while True:
+            least = np.minimum(first, np.append(first[near].min(axis=0), n))
+            np.minimum.at(least, first, least.copy())  # a group's first cell learns what its cells have met
+            least = least[least]
+            if np.array_equal(least, first):
+                break
+            first = least
+        spots = cells.iloc[first[:n]]
+        return cells.assign(spot_x=spots["cell_x"].to_numpy(), spot_y=spots["cell_y"].to_numpy())
+
+    checkpoint_root(cells.sparkSession)
+    tile = [F.floor(F.col(c) / TILE_CELLS).alias(f"_{c}") for c in ("cell_x", "cell_y")]
+    tiled = cells.select("county", "cell_x", "cell_y").groupBy("county", *tile)
+    grouped = tiled.applyInPandas(tile_components, SPOT).checkpoint(eager=True)
+
+    def on_rim(c: str) -> Column:
+        return F.pmod(F.col(c), F.lit(TILE_CELLS)).isin(0, TILE_CELLS - 1)
+
+    rim = grouped.where(on_rim("cell_x") | on_rim("cell_y")).select(
+        "county", "cell_x", "cell_y", F.struct(F.col("spot_x").alias("x"), F.col("spot_y").alias("y")).alias("spot")
+    )
     offsets = F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOUR_OFFSETS]))
-    probes = nodes.select("county", "cell_x", "cell_y", offsets.alias("_o")).select(
+    probes = rim.select("county", "cell_x", "cell_y", "spot", offsets.alias("_o")).select(
+        "county", (F.col("cell_x") + F.col("_o.dx")).alias("cell_x"), (F.col("cell_y") + F.col("_o.dy")).alias("cell_y"), "spot"
+    )
+    touching = probes.join(rim.withColumnRenamed("spot", "other"), ["county", "cell_x", "cell_y"])
+    links = touching.where(F.col("spot") != F.col("other")).select("county", "spot", "other").distinct()
+    merged = merged_spots(links.checkpoint(eager=True)).select(
+        "county", F.col("spot.x").alias("spot_x"), F.col("spot.y").alias("spot_y"), "lab"
+    )
+    return grouped.join(merged, ["county", "spot_x", "spot_y"], "left").select(
         "county", "cell_x", "cell_y",
-        (F.col("cell_x") + F.col("_o.dx")).alias("nx"), (F.col("cell_y") + F.col("_o.dy")).alias("ny"),
+        F.coalesce("lab.x", "spot_x").alias("spot_x"), F.coalesce("lab.y", "spot_y").alias("spot_y"),
     )
-    targets = nodes.select("county", F.col("cell_x").alias("nx"), F.col("cell_y").alias("ny"))
-    edges = probes.join(targets, ["county", "nx", "ny"]).checkpoint(eager=True)
 
-    labels = nodes.select("county", "cell_x", "cell_y", F.struct(F.col("cell_x").alias("x"), F.col("cell_y").alias("y")).alias("lab"))
-    labels = labels.checkpoint(eager=True)
+
+def merged_spots(links: DataFrame) -> DataFrame:
+    """The smallest spot, ``lab``, that each ``spot`` reaches over ``links`` to an ``other`` one,
+    which hold both directions.
+
+    Min-label propagation over the links alternates with pointer jumping (a label's own
+    label), which shortens long chains geometrically; each round's labels are checkpointed
+    to the shared folder so the plan never grows with the number of rounds.
+    """
+    labels = links.select("county", "spot", F.col("spot").alias("lab")).distinct().checkpoint(eager=True)
     while True:
-        neighbour_labels = edges.join(
-            labels.select("county", F.col("cell_x").alias("nx"), F.col("cell_y").alias("ny"), F.col("lab").alias("nlab")),
-            ["county", "nx", "ny"],
-        ).select("county", "cell_x", "cell_y", F.col("nlab").alias("lab"))
-        spread = labels.unionByName(neighbour_labels).groupBy("county", "cell_x", "cell_y").agg(F.min("lab").alias("lab"))
-        hop = spread.select(
-            F.col("county").alias("_hc"), F.col("cell_x").alias("_hx"), F.col("cell_y").alias("_hy"), F.col("lab").alias("_hop")
-        )
-        on = (F.col("county") == F.col("_hc")) & (F.col("lab.x") == F.col("_hx")) & (F.col("lab.y") == F.col("_hy"))
-        jumped = spread.join(hop, on, "left").select(
-            "county", "cell_x", "cell_y", F.least(F.col("lab"), F.coalesce(F.col("_hop"), F.col("lab"))).alias("lab")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("lab", "_old"), ["county", "cell_x", "cell_y"]).where(
+        met = links.join(labels.withColumnRenamed("spot", "other"), ["county", "other"]).select("county", "spot", "lab")
+        spread = labels.unionByName(met).groupBy("county", "spot").agg(F.min("lab").alias("lab"))
+        hop = spread.select("county", F.col("spot").alias("lab"), F.col("lab").alias("_hop"))
+        jumped = spread.join(hop, ["county", "lab"]).select("county", "spot", F.col("_hop").alias("lab")).checkpoint(eager=True)
+        changed = jumped.join(labels.withColumnRenamed("lab", "_old"), ["county", "spot"]).where(
             F.col("lab") != F.col("_old")
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("county", "cell_x", "cell_y", F.col("lab.x").alias("spot_x"), F.col("lab.y").alias("spot_y"))
+            return labels
 
 
 def hotspot_cell_clusters(incidents: DataFrame, cfg: ReportConfig, period: str, threshold: int = 5, cell_m: float = 200.0) -> DataFrame:
