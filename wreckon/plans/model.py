@@ -9,7 +9,8 @@ categories are one-hot encoded (unseen values fold into one bucket).
 The model is an L1-regularised logistic regression, which keeps its mean prediction at
 the training share of severe incidents. Its strength is chosen by fitting on all but
 the last training year and validating on that year, then the chosen model is refit on
-every training year.
+every training year. Features are encoded once for all strengths and written, as encoding
+takes longer than many steps of a fit.
 """
 
 from __future__ import annotations
@@ -17,14 +18,21 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Imputer,
+    OneHotEncoder,
+    StandardScaler,
+    StandardScalerModel,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckon.plans.prepare import prepare_from
 from wreckon.schemas import ROAD_FEATURE_FLAGS
-from wreckon.session import fresh_folder, written
+from wreckon.session import compiled_methods, fresh_folder, written
 from wreckon.sources.tables import Tables
 
 NUMERIC_FEATURES = [
@@ -70,7 +78,8 @@ def model_frame(incidents: DataFrame) -> DataFrame:
 L1_STRENGTHS = (0.003, 0.01, 0.03)
 
 
-def severity_pipeline(reg_param: float = 0.01) -> Pipeline:
+def feature_pipeline() -> Pipeline:
+    """From the raw features to one vector."""
     indexed = [f"{c}_idx" for c in CATEGORY_FEATURES]
     onehot = [f"{c}_vec" for c in CATEGORY_FEATURES]
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
@@ -83,12 +92,27 @@ def severity_pipeline(reg_param: float = 0.01) -> Pipeline:
             outputCol="raw_features",
             handleInvalid="keep",
         ),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param, elasticNetParam=1.0),
     ]
     return Pipeline(stages=stages)
 
 
+def severity_regression(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param, elasticNetParam=1.0)
+
+
+def encoded(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Feature vectors and labels, written so that each pass of a fit only reads them."""
+    return written(encoder.transform(rows).select("raw_features", "label"), "model-features")
+
+
+def fit_features(rows: DataFrame) -> tuple[PipelineModel, StandardScalerModel, DataFrame]:
+    """The encoder and the scaler fitted to ``rows``, and the rows' encoded features."""
+    encoder = feature_pipeline().fit(rows)
+    features = encoded(encoder, rows)
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
+    return encoder, scaler.fit(features), features
+
+
 def choose_strength(frame: DataFrame, train_years: list[int]) -> float:
     """The L1 strength with the best ROC area on the last training year when fit on
     the years before it (training years only)."""
@@ -96,14 +120,19 @@ def choose_strength(frame: DataFrame, train_years: list[int]) -> float:
         return L1_STRENGTHS[1]
     fit_years, check_year = sorted(train_years)[:-1], sorted(train_years)[-1]
     fit, check = frame.where(F.col("year").isin(fit_years)), frame.where(F.col("year") == check_year)
+    encoder, scaler, features = fit_features(fit)
+    fit, check = scaler.transform(features), scaler.transform(encoded(encoder, check))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
-    scores = {r: auc.evaluate(severity_pipeline(r).fit(fit).transform(check)) for r in L1_STRENGTHS}
+    scores = {r: auc.evaluate(severity_regression(r).fit(fit).transform(check)) for r in L1_STRENGTHS}
     return max(scores, key=scores.get)
 
 
 def train_severity_model(frame: DataFrame, train_years: list[int]) -> PipelineModel:
     strength = choose_strength(frame, train_years)
-    return severity_pipeline(strength).fit(frame.where(F.col("year").isin(train_years)))
+    rows = frame.where(F.col("year").isin(train_years))
+    encoder, scaler, features = fit_features(rows)
+    regression = severity_regression(strength).fit(scaler.transform(features))
+    return PipelineModel([*encoder.stages, scaler, regression])
 
 
 def score_severity(model: PipelineModel, frame: DataFrame, score_year: int) -> DataFrame:
@@ -117,6 +146,7 @@ def severity_risk_model_job(
     """Fit on the earlier years of every state, save the fitted model, score the latest year."""
     incidents = prepare_from(Tables(spark, root), None, RAW_CARRY)
     frame = written(model_frame(incidents), "model-rows")
-    model = train_severity_model(frame, list(train_years))
+    with compiled_methods(spark):
+        model = train_severity_model(frame, list(train_years))
     model.write().save(fresh_folder(spark, "severity-model"))
     return score_severity(model, frame, score_year)

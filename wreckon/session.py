@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +53,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def compiled_methods(spark: SparkSession) -> Iterator[None]:
+    """For queries over very many columns: Spark runs operators one by one where their joint
+    code would be a method of over 8,000 bytes, which the JVM interprets and never compiles."""
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one run's written tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/wreckon-{purpose}-{uuid.uuid4().hex[:12]}"
