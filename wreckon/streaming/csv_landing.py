@@ -5,6 +5,9 @@ ones have landed, so a run takes only those that came since the last one. Every
 with the declared schema. One that has too few or too many fields, or a value that doesn't fit
 its column, goes as a whole to the table of rejected records, with the file it came from.
 
+Fields may hold line breaks, so a file can't be split and is read by one task: a large feed
+should come as many files.
+
 Both tables are written once per micro-batch, under the batch's number. A batch that is
 replayed after an interruption finds what it has written and neither loses nor repeats a row.
 """
