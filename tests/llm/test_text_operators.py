@@ -275,6 +275,14 @@ def test_language_model_matches_plain_recursion(spark, hot_share):
         assert (rows[k]["n_tokens"], rows[k]["n_known"]) == (len(found), sum(w in plain.words for w in found))
 
 
+def test_language_model_takes_few_bytes_a_pair(spark):
+    texts = [" ".join(prose(k, 5_000)) for k in range(40)]
+    pairs = {pair for text in texts for pair in zip(["<s>", *text.split()], [*text.split(), "</s>"])}
+    grams = katz.train(frame(spark, texts)).grams
+    assert grams.count() <= katz.LEAST_PARTS  # rows hold many pairs each
+    assert sum(os.path.getsize(f"/{f.removeprefix('file:').lstrip('/')}") for f in grams.inputFiles()) < 16 * len(pairs)
+
+
 def test_language_model_without_texts(spark, odd_docs):
     model = katz.train(odd_docs.where("false"))
     rows = katz.score(odd_docs, model).collect()
